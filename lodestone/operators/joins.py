@@ -1,0 +1,19 @@
+"""Join helpers that broadcast only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """(``side``, True) with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The row count is an action over the side alone, which is meant for side
+    tables (ranges, medoids, per-keyword bids) and stays cheap. Larger sides
+    are returned unhinted so the planner shuffles them instead.
+    """
+    n = side.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(side), True
+    return side, False
