@@ -58,6 +58,10 @@ def duck(base_dir):
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
