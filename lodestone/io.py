@@ -49,3 +49,27 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, for one execution of ``job``."""
     return f"{work_root(spark)}/lodestone/{job}/{uuid.uuid4().hex}"
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Input table ``name`` of ``base_dir`` as a stream of its files, with a declared schema.
+
+    New files named ``<name>.parquet`` or ``<name>.parquet/part-*`` appear as
+    new batches; the checkpoint of the consuming query records which files
+    were read.
+    """
+    root = base_dir.rstrip("/")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table_path = f"{root}/{name}.parquet"
+    if _is_directory(spark, table_path):
+        return reader.parquet(table_path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
