@@ -345,3 +345,74 @@ SELECT regexp_extract(line, '{_GRAMMAR_A_PREFIX_SQL_PATTERN}', 1) AS host,
 FROM weblog_lines WHERE regexp_matches(line, '{_GRAMMAR_A_PREFIX_SQL_PATTERN}')
 GROUP BY 1
 """
+
+
+LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
+
+
+def weblog_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """weblog_ingest run as a stream over the line files, drained once; returns the typed table."""
+    from lodestone.io import read_table_stream
+    from lodestone.streaming.weblogs import read_ingested, run_ingest_stream
+
+    out = run_dir(spark, "weblog_ingest_stream")
+    lines = read_table_stream(spark, base_dir, "weblog_lines", LINE_SCHEMA)
+    run_ingest_stream(lines, f"{out}/tables", f"{out}/checkpoint")
+    return read_ingested(spark, f"{out}/tables")[0]
+
+
+def hourly_hits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hour-of-day histogram maintained by a stream over the line files."""
+    from lodestone.io import read_table_stream
+    from lodestone.streaming.weblogs import run_hourly_hits_stream
+
+    out = run_dir(spark, "hourly_hits_stream")
+    lines = read_table_stream(spark, base_dir, "weblog_lines", LINE_SCHEMA)
+    run_hourly_hits_stream(lines, f"{out}/histogram", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/histogram").select(F.col("hour").cast("int"), F.col("hits").cast("bigint"))
+
+
+def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Load the lines of files not loaded before into ``root``/records and ``root``/quarantine.
+
+    Both tables are partitioned by source file. New files are found by an
+    anti-join with the ``root``/loaded_files log; their partitions are written
+    with dynamic partition overwrite, and only then are the files logged. A
+    rerun after an interruption rewrites the same partitions, so no line is
+    stored twice, and files already logged are skipped.
+    """
+    from lodestone.sinks.snapshots import path_exists
+
+    log_path = f"{root}/loaded_files"
+    if path_exists(spark, log_path):
+        lines = lines.join(spark.read.parquet(log_path), "file_name", "left_anti")
+    flagged = lines.withColumn("_accepted", is_access_log_line(F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = split_access_log(flagged.drop("_accepted"))
+        for df, name in ((accepted, "records"), (rejected, "quarantine")):
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
+                f"{root}/{name}"
+            )
+        flagged.select("file_name").distinct().write.mode("append").parquet(log_path)
+    finally:
+        flagged.unpersist()
+    return read_loaded(spark, root)
+
+
+def read_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """The typed table of an incremental load folder."""
+    return (
+        spark.read.option("basePath", f"{root}/records")
+        .parquet(f"{root}/records")
+        .select(*[F.col(c).cast(t.dataType) for c, t in zip(ACCESS_LOG_SCHEMA.fieldNames(), ACCESS_LOG_SCHEMA.fields)])
+    )
+
+
+def weblog_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all log files into a fresh incremental table and return it."""
+    return incremental_load(spark, _lines(spark, base_dir), run_dir(spark, "weblog_incremental_load"))
+
+
+HOURLY_HITS_STREAM_SQL = HITS_BY_HOUR_SQL
+WEBLOG_INGEST_STREAM_SQL = ACCESS_LOG_SQL
+WEBLOG_INCREMENTAL_LOAD_SQL = ACCESS_LOG_SQL
