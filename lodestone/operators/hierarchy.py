@@ -26,8 +26,11 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
     """
     spark = purchases.sparkSession
     work_root(spark)
-    own = purchases.join(customers.select("customer_id"), "customer_id", "left_semi").select(
-        "customer_id", "item_id", "rating"
+    # The sample's purchases are small and read every round: materialise them once.
+    own = (
+        purchases.join(customers.select("customer_id"), "customer_id", "left_semi")
+        .select("customer_id", "item_id", "rating")
+        .checkpoint()
     )
     state = customers.select(
         "customer_id",
@@ -39,20 +42,18 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
         medoids = state.select("node_id", "medoid_id").distinct()
         medoid_buys = own.join(medoids.select(F.col("medoid_id").alias("customer_id")), "customer_id", "left_semi")
         d = customer_distances(medoid_buys)
-        if d.limit(1).count() == 0:
-            break
         both = d.select(F.col("a").alias("x"), F.col("b").alias("y"), "distance").unionByName(
             d.select(F.col("b").alias("x"), F.col("a").alias("y"), "distance")
         )
-        nearest = both.groupBy("x").agg(F.min(F.struct("distance", "y")).alias("_n")).select(
-            "x", F.col("_n.y").alias("y")
-        )
-        back = nearest.select(F.col("y").alias("x"), F.col("x").alias("y"))
-        mutual = nearest.join(back, ["x", "y"]).filter(F.col("x") < F.col("y"))
-        pairs = mutual.select(
-            F.concat(F.lit(f"r{rnd}:"), F.col("x")).alias("new_node"),
-            F.explode(F.array("x", "y")).alias("medoid_id"),
-        )
+        # One total order on edges: distance, then a hash of the pair (which
+        # spreads the many ties at the 0.5 floor), then the ids.
+        lo, hi = F.least("x", "y"), F.greatest("x", "y")
+        edge = F.struct("distance", F.xxhash64(lo, hi).alias("h"), lo.alias("lo"), hi.alias("hi"), "y")
+        nearest = both.groupBy("x").agg(F.min(edge).alias("_n")).select("x", F.col("_n.y").alias("y")).checkpoint()
+        if nearest.limit(1).count() == 0:
+            break
+        roots = _components(nearest)
+        pairs = roots.select(F.concat(F.lit(f"r{rnd}:"), F.col("root")).alias("new_node"), F.col("x").alias("medoid_id"))
         merged = state.join(pairs, "medoid_id", "left")
         moved = merged.select(
             "customer_id",
@@ -72,6 +73,31 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
     return state
 
 
+def _components(nearest: DataFrame, max_steps: int = 64) -> DataFrame:
+    """(x, root) for every node of the nearest-neighbour graph ``nearest`` (x, y).
+
+    With one total order on edges the graph is a forest whose trees end in a
+    mutual pair; the pair's lower id is the root. Pointer jumping halves the
+    remaining path length each step, so it needs about log2(depth) joins.
+    """
+    back = nearest.select(F.col("y").alias("x"), F.col("x").alias("_yx"))
+    is_root = nearest.join(back, "x", "left").filter((F.col("_yx") == F.col("y")) & (F.col("x") < F.col("y")))
+    ptr = (
+        nearest.join(is_root.select("x", F.lit(True).alias("_root")), "x", "left")
+        .select("x", F.when(F.col("_root"), F.col("x")).otherwise(F.col("y")).alias("p"))
+        .checkpoint()
+    )
+    for _ in range(max_steps):
+        hop = ptr.alias("a").join(ptr.alias("b"), F.col("a.p") == F.col("b.x"), "left").select(
+            F.col("a.x").alias("x"), F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"), (F.col("b.p") != F.col("a.p")).alias("_moved")
+        ).checkpoint()
+        ptr = hop.select("x", "p")
+        if hop.filter(F.col("_moved")).limit(1).count() == 0:
+            break
+    # Roots point to themselves; their partners point to them.
+    return ptr.select("x", F.col("p").alias("root"))
+
+
 def cut_forest(state: DataFrame, depth: int = 7) -> DataFrame:
     """(customer_id, cluster_id): the node at ``depth`` below each root, or the leaf if shallower."""
     root_first = F.concat(F.reverse(F.col("path")), F.array("customer_id"))
