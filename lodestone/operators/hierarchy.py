@@ -99,7 +99,24 @@ def _components(nearest: DataFrame, max_steps: int = 64) -> DataFrame:
 
 
 def cut_forest(state: DataFrame, depth: int = 7) -> DataFrame:
-    """(customer_id, cluster_id): the node at ``depth`` below each root, or the leaf if shallower."""
+    """(customer_id, cluster_id): flat clusters of at most 2**depth per root.
+
+    A binary tree cut at ``depth`` yields at most 2**depth clusters per root;
+    rounds here merge several clusters at once, so the cut takes, per root,
+    the deepest level whose nodes number at most 2**depth. A customer whose
+    path ends above that level is its own cluster.
+    """
+    limit = 2**depth
     root_first = F.concat(F.reverse(F.col("path")), F.array("customer_id"))
-    label = F.when(F.size(root_first) > depth, F.get(root_first, depth)).otherwise(F.col("customer_id"))
-    return state.select("customer_id", label.alias("cluster_id"))
+    longest = state.agg(F.max(F.size("path")).alias("m")).first()["m"] or 0
+    # Every customer needs a label at every level up to the longest path.
+    levels = state.select("customer_id", root_first.alias("_rf"), F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lvl"))
+    labelled = levels.select(
+        "customer_id",
+        F.get("_rf", 0).alias("root"),
+        "lvl",
+        F.when(F.size("_rf") > F.col("lvl"), F.get("_rf", F.col("lvl"))).otherwise(F.col("customer_id")).alias("label"),
+    )
+    counts = labelled.groupBy("root", "lvl").agg(F.countDistinct("label").alias("n"))
+    chosen = counts.filter(F.col("n") <= limit).groupBy("root").agg(F.max("lvl").alias("lvl"))
+    return labelled.join(chosen, ["root", "lvl"]).select("customer_id", F.col("label").alias("cluster_id"))
