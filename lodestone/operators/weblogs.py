@@ -30,9 +30,10 @@ def host_activity(log: DataFrame) -> DataFrame:
     Flat rather than one list per host, because a busy host's request list
     has no size bound. ``host_bytes`` repeats the host's byte total.
     """
-    per_request = log.groupBy("host", "request").agg(F.count(F.lit(1)).alias("n"))
-    totals = bytes_per_host(log).withColumnRenamed("bytes", "host_bytes")
-    return per_request.join(totals, "host")
+    # Host totals come from the per-request aggregate, so the log is read once.
+    per_request = log.groupBy("host", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("_b"))
+    totals = per_request.groupBy("host").agg(F.sum("_b").cast("bigint").alias("host_bytes"))
+    return per_request.drop("_b").join(totals, "host")
 
 
 def response_size_stats(requests: DataFrame) -> DataFrame:
