@@ -78,10 +78,12 @@ def customer_hierarchy(spark: SparkSession, base_dir: str, depth: int = 7) -> Da
 def recommend_from_blocks(spark: SparkSession, blocks: DataFrame, medoids: DataFrame, out: str, n: int = 10, k: int = 1000) -> DataFrame:
     """The whole cluster recommender from product blocks and a medoid table.
 
-    Writes ``purchases``, ``members`` and ``recommendations`` under ``out``
-    and returns the recommendations (customer_id, pos, item_id).
+    Writes ``products``, ``purchases``, ``members`` and ``recommendations``
+    under ``out`` and returns the recommendations (customer_id, pos, item_id).
+    Each stage reads the previous stage's table, so the blocks are parsed once.
     """
-    prods = parse_products(blocks)
+    parse_products(blocks).write.mode("overwrite").parquet(f"{out}/products")
+    prods = spark.read.parquet(f"{out}/products")
     R.frequent_customers(R.explode_reviews(prods)).write.mode("overwrite").parquet(f"{out}/purchases")
     bought = spark.read.parquet(f"{out}/purchases")
     R.assign_to_medoids(bought, medoids).write.mode("overwrite").parquet(f"{out}/members")
