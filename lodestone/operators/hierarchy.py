@@ -1,12 +1,13 @@
 """Bottom-up clustering of customers by medoid distance, and cutting the result.
 
-Each round is a few DataFrame jobs: distances between current medoids that
-share items, each cluster's nearest neighbour, and a merge of every mutually
-nearest pair (the globally closest pair is always mutual, so each round
-merges at least one pair). Merged clusters get a new medoid. Rounds stop when
-no two medoids share an item or after ``max_rounds``; the result is a forest.
-Each round's state is checkpointed to keep the plan small and survive
-executor loss.
+Distances among the customers (pairs sharing an item) are computed once.
+Each round then takes the distances between current medoids, links every
+cluster to its nearest neighbour under one total order on edges, and merges
+each connected component of that nearest-neighbour forest (found by pointer
+jumping), so the number of clusters at least halves per round. Merged
+clusters get a new medoid. Rounds stop when no two medoids share an item or
+after ``max_rounds``; the result is a forest. Each round's tables are written
+to the shared work folder, which keeps plans small and survives executor loss.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.io import work_root
+from lodestone.io import materialize, run_dir, work_root
 from lodestone.operators.retail import cluster_medoids, customer_distances
 
 
@@ -26,22 +27,30 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
     """
     spark = purchases.sparkSession
     work_root(spark)
+    scratch = run_dir(spark, "agglomerate")
     # The sample's purchases are small and read every round: materialise them once.
-    own = (
-        purchases.join(customers.select("customer_id"), "customer_id", "left_semi")
-        .select("customer_id", "item_id", "rating")
-        .checkpoint()
+    own = materialize(
+        purchases.join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", "item_id", "rating"),
+        f"{scratch}/own",
+    )
+    # Distances among the sample (pairs sharing an item), computed once; each
+    # round only filters them to the current medoids.
+    dist = materialize(customer_distances(own), f"{scratch}/dist")
+    state = materialize(
+        customers.select(
+            "customer_id",
+            F.array().cast("array<string>").alias("path"),
+            F.col("customer_id").alias("node_id"),
+            F.col("customer_id").alias("medoid_id"),
+        ),
+        f"{scratch}/state0",
     )
-    state = customers.select(
-        "customer_id",
-        F.array().cast("array<string>").alias("path"),
-        F.col("customer_id").alias("node_id"),
-        F.col("customer_id").alias("medoid_id"),
-    ).checkpoint()
     for rnd in range(1, max_rounds + 1):
         medoids = state.select("node_id", "medoid_id").distinct()
-        medoid_buys = own.join(medoids.select(F.col("medoid_id").alias("customer_id")), "customer_id", "left_semi")
-        d = customer_distances(medoid_buys)
+        current = medoids.select("medoid_id")
+        d = dist.join(current.withColumnRenamed("medoid_id", "a"), "a", "left_semi").join(
+            current.withColumnRenamed("medoid_id", "b"), "b", "left_semi"
+        )
         both = d.select(F.col("a").alias("x"), F.col("b").alias("y"), "distance").unionByName(
             d.select(F.col("b").alias("x"), F.col("a").alias("y"), "distance")
         )
@@ -49,10 +58,12 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
         # spreads the many ties at the 0.5 floor), then the ids.
         lo, hi = F.least("x", "y"), F.greatest("x", "y")
         edge = F.struct("distance", F.xxhash64(lo, hi).alias("h"), lo.alias("lo"), hi.alias("hi"), "y")
-        nearest = both.groupBy("x").agg(F.min(edge).alias("_n")).select("x", F.col("_n.y").alias("y")).checkpoint()
+        nearest = materialize(
+            both.groupBy("x").agg(F.min(edge).alias("_n")).select("x", F.col("_n.y").alias("y")), f"{scratch}/nearest{rnd}"
+        )
         if nearest.limit(1).count() == 0:
             break
-        roots = _components(nearest)
+        roots = _components(nearest, f"{scratch}/ptr{rnd}")
         pairs = roots.select(F.concat(F.lit(f"r{rnd}:"), F.col("root")).alias("new_node"), F.col("x").alias("medoid_id"))
         merged = state.join(pairs, "medoid_id", "left")
         moved = merged.select(
@@ -64,16 +75,16 @@ def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30
         fresh_members = moved.filter(F.col("node_id").startswith(f"r{rnd}:")).select(
             "customer_id", F.col("node_id").alias("cluster_id")
         )
-        new_medoids = cluster_medoids(customer_distances(own.join(fresh_members, "customer_id", "left_semi")), fresh_members)
-        state = (
+        new_medoids = cluster_medoids(dist, fresh_members)
+        state = materialize(
             moved.join(new_medoids.select(F.col("cluster_id").alias("node_id"), F.col("medoid_id").alias("_m")), "node_id", "left")
-            .select("customer_id", "path", "node_id", F.coalesce("_m", "medoid_id").alias("medoid_id"))
-            .checkpoint()
+            .select("customer_id", "path", "node_id", F.coalesce("_m", "medoid_id").alias("medoid_id")),
+            f"{scratch}/state{rnd}",
         )
     return state
 
 
-def _components(nearest: DataFrame, max_steps: int = 64) -> DataFrame:
+def _components(nearest: DataFrame, scratch: str, max_steps: int = 64) -> DataFrame:
     """(x, root) for every node of the nearest-neighbour graph ``nearest`` (x, y).
 
     With one total order on edges the graph is a forest whose trees end in a
@@ -82,15 +93,23 @@ def _components(nearest: DataFrame, max_steps: int = 64) -> DataFrame:
     """
     back = nearest.select(F.col("y").alias("x"), F.col("x").alias("_yx"))
     is_root = nearest.join(back, "x", "left").filter((F.col("_yx") == F.col("y")) & (F.col("x") < F.col("y")))
-    ptr = (
-        nearest.join(is_root.select("x", F.lit(True).alias("_root")), "x", "left")
-        .select("x", F.when(F.col("_root"), F.col("x")).otherwise(F.col("y")).alias("p"))
-        .checkpoint()
+    ptr = materialize(
+        nearest.join(is_root.select("x", F.lit(True).alias("_root")), "x", "left").select(
+            "x", F.when(F.col("_root"), F.col("x")).otherwise(F.col("y")).alias("p")
+        ),
+        f"{scratch}/0",
     )
-    for _ in range(max_steps):
-        hop = ptr.alias("a").join(ptr.alias("b"), F.col("a.p") == F.col("b.x"), "left").select(
-            F.col("a.x").alias("x"), F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"), (F.col("b.p") != F.col("a.p")).alias("_moved")
-        ).checkpoint()
+    for step in range(1, max_steps + 1):
+        hop = materialize(
+            ptr.alias("a")
+            .join(ptr.alias("b"), F.col("a.p") == F.col("b.x"), "left")
+            .select(
+                F.col("a.x").alias("x"),
+                F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
+                (F.col("b.p") != F.col("a.p")).alias("_moved"),
+            ),
+            f"{scratch}/{step}",
+        )
         ptr = hop.select("x", "p")
         if hop.filter(F.col("_moved")).limit(1).count() == 0:
             break
