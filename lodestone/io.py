@@ -20,6 +20,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -58,6 +59,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema, max
     new batches; the checkpoint of the consuming query records which files
     were read.
     """
+    ship_package(spark)
     root = base_dir.rstrip("/")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -79,3 +81,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back, cutting the lineage in one job."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Pandas functions and RDD lambdas of the package are pickled by module
+    name, so executors must be able to import it. The package is zipped on
+    the driver and distributed with ``SparkContext.addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="lodestone-pkg-"), "lodestone.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestone.io import ship_package
+
 ALLOCATION_SCHEMA = T.StructType(
     [
         T.StructField("search_id", T.LongType()),
@@ -115,6 +117,7 @@ def allocate(searches: DataFrame, bids: DataFrame) -> DataFrame:
     ``bids`` has client_id, bid_pos, keyword, budget, bid, click_rate.
     A null keyword matches nothing.
     """
+    ship_package(searches.sparkSession)
     distinct = searches.dropDuplicates(["search_id"])
     search_rows = distinct.select(
         "keyword",

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.io import read_table, run_dir
+from lodestone.io import read_table, run_dir, ship_package
 from lodestone.operators import weblogs as W
 from lodestone.sinks.files import write_delimited, write_partitioned
 from lodestone.sources.weblog import (
@@ -198,6 +198,7 @@ def script_totals(lines: DataFrame, command: list[str]) -> DataFrame:
     The command reads lines on standard input; a non-zero exit fails the job.
     """
     spark = lines.sparkSession
+    ship_package(spark)
     emitted = lines.select("line").rdd.map(lambda r: r[0]).pipe(" ".join(command), checkCode=True)
     pairs = emitted.map(lambda s: tuple(s.split("\t", 1)))
     df = spark.createDataFrame(pairs, "key string, value string")

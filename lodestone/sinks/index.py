@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.io import ship_package
 from lodestone.operators.text import term_shard
 
 
@@ -14,6 +15,7 @@ def export_sequence_file(maps: DataFrame, path: str) -> None:
     Hadoop jobs read it with SequenceFileInputFormat. The conversion goes
     through Python rows, as sequence files are an RDD format.
     """
+    ship_package(maps.sparkSession)
     maps.rdd.map(lambda r: (r["term"], dict(r["postings"]))).saveAsSequenceFile(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lodestone.io import ship_package
 from lodestone.operators.ads import ALLOCATION_SCHEMA, KeywordBudgets
 
 STATE_SCHEMA = "remaining array<double>"
@@ -58,6 +59,7 @@ def packed_bids(bids: DataFrame) -> DataFrame:
 
 def allocate_stream(searches: DataFrame, bids: DataFrame) -> DataFrame:
     """Streaming allocation: one output row per distinct search_id, in append mode."""
+    ship_package(searches.sparkSession)
     fresh = searches.dropDuplicates(["search_id"])
     with_bids = fresh.join(packed_bids(bids), "keyword", "left")
     return with_bids.groupBy("keyword").applyInPandasWithState(
