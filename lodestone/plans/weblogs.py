@@ -58,7 +58,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        accepted, rejected = split_access_log(flagged.drop("_accepted"))
+        accepted, rejected = split_access_log(flagged)
         accepted.write.mode("overwrite").parquet(f"{out}/records")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
@@ -389,7 +389,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
         lines = lines.join(spark.read.parquet(log_path), "file_name", "left_anti")
     flagged = lines.withColumn("_accepted", is_access_log_line(F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted, rejected = split_access_log(flagged.drop("_accepted"))
+        accepted, rejected = split_access_log(flagged)
         for df, name in ((accepted, "records"), (rejected, "quarantine")):
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
                 f"{root}/{name}"

@@ -120,9 +120,10 @@ def split_access_log(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "by
     """(accepted records, rejected lines) of grammar A.
 
     Rejected rows keep ``keep`` and the unchanged ``line``. Accepted plus
-    rejected equals the input.
+    rejected equals the input. A ``_accepted`` column already present (for
+    example on persisted input) is used instead of matching again.
     """
-    flagged = lines.withColumn("_accepted", is_access_log_line(F.col("line")))
+    flagged = lines if "_accepted" in lines.columns else lines.withColumn("_accepted", is_access_log_line(F.col("line")))
     accepted = flagged.filter("_accepted").select(*[F.col(c) for c in keep], *access_log_fields(F.col("line")))
     rejected = flagged.filter(~F.col("_accepted")).select(*[F.col(c) for c in keep], "line")
     return accepted, rejected

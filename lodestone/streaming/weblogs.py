@@ -22,7 +22,7 @@ def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("_accepted", is_access_log_line(F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            accepted, rejected = split_access_log(flagged.drop("_accepted"))
+            accepted, rejected = split_access_log(flagged)
             accepted.write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
             rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         finally:
