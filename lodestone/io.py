@@ -79,7 +79,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back, cutting the lineage in one job."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -48,7 +48,7 @@ def ad_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct search with its winning bid, price and the winner's remaining budget."""
     searches = read_table(spark, base_dir, "search_events")
     out = run_dir(spark, "ad_allocation")
-    A.allocate(searches, _bids(spark, base_dir)).write.mode("overwrite").parquet(out)
+    A.allocate(searches, _bids(spark, base_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

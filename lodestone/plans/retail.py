@@ -30,7 +30,7 @@ def purchases(spark: SparkSession, base_dir: str, above: int = 5) -> DataFrame:
 def product_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed products with similar items and reviews, written as a table."""
     out = run_dir(spark, "product_ingest")
-    products(spark, base_dir).write.mode("overwrite").parquet(out)
+    products(spark, base_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -42,7 +42,7 @@ def product_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 def frequent_customers(spark: SparkSession, base_dir: str, above: int = 5) -> DataFrame:
     """Purchases of customers with more than ``above`` distinct items, written as a table."""
     out = run_dir(spark, "frequent_customers")
-    purchases(spark, base_dir, above).write.mode("overwrite").parquet(out)
+    purchases(spark, base_dir, above).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("customer_id", "item_id", "rating", "n_items")
 
 
@@ -71,7 +71,7 @@ def customer_hierarchy(spark: SparkSession, base_dir: str, depth: int = 7) -> Da
     ).select("cluster_id", "medoid_id")
     result = flat.join(medoids, "cluster_id").select("customer_id", "cluster_id", "medoid_id")
     out = run_dir(spark, "customer_hierarchy")
-    result.write.mode("overwrite").parquet(out)
+    result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -82,14 +82,14 @@ def recommend_from_blocks(spark: SparkSession, blocks: DataFrame, medoids: DataF
     under ``out`` and returns the recommendations (customer_id, pos, item_id).
     Each stage reads the previous stage's table, so the blocks are parsed once.
     """
-    parse_products(blocks).write.mode("overwrite").parquet(f"{out}/products")
+    parse_products(blocks).write.mode("errorifexists").parquet(f"{out}/products")
     prods = spark.read.parquet(f"{out}/products")
-    R.frequent_customers(R.explode_reviews(prods)).write.mode("overwrite").parquet(f"{out}/purchases")
+    R.frequent_customers(R.explode_reviews(prods)).write.mode("errorifexists").parquet(f"{out}/purchases")
     bought = spark.read.parquet(f"{out}/purchases")
-    R.assign_to_medoids(bought, medoids).write.mode("overwrite").parquet(f"{out}/members")
+    R.assign_to_medoids(bought, medoids).write.mode("errorifexists").parquet(f"{out}/members")
     members = spark.read.parquet(f"{out}/members")
     top = R.cluster_top_items(members, bought, prods, k)
-    R.recommend_by_cluster(members, bought, top, n).write.mode("overwrite").parquet(f"{out}/recommendations")
+    R.recommend_by_cluster(members, bought, top, n).write.mode("errorifexists").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
 
 
@@ -127,12 +127,12 @@ def bestseller_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learn feature rates, store them as a model table, then score and store every product."""
     features = R.product_features(products(spark, base_dir))
     out = run_dir(spark, "bestseller_classifier")
-    R.bayes_feature_rates(features, BESTSELLER_THRESHOLDS).write.mode("overwrite").parquet(f"{out}/model")
+    R.bayes_feature_rates(features, BESTSELLER_THRESHOLDS).write.mode("errorifexists").parquet(f"{out}/model")
     rates = R.learned_rates(spark.read.parquet(f"{out}/model"))
     scored = R.bayes_classify(features, rates, BESTSELLER_THRESHOLDS).join(
         features.select("item_id", "is_top"), "item_id"
     )
-    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    scored.write.mode("errorifexists").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored").select("item_id", "p", "predicted", "is_top")
 
 

@@ -59,8 +59,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     )
     try:
         accepted, rejected = split_access_log(flagged)
-        accepted.write.mode("overwrite").parquet(f"{out}/records")
-        rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+        accepted.write.mode("errorifexists").parquet(f"{out}/records")
+        rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     finally:
         flagged.unpersist()
     records = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/records")
@@ -68,7 +68,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     counts = spark.createDataFrame(
         [(records.count(), quarantine.count())], "accepted bigint, rejected bigint"
     )
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    counts.write.mode("errorifexists").parquet(f"{out}/counts")
     return records
 
 
@@ -90,7 +90,7 @@ def url_frequency_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "url_frequency_distribution")
     # Partitions are already in position order: files written in name order
     # hold ascending positions.
-    ordered.sortWithinPartitions("pos").write.mode("overwrite").parquet(out)
+    ordered.sortWithinPartitions("pos").write.mode("errorifexists").parquet(out)
     return ordered
 
 
@@ -142,8 +142,8 @@ def weblog_named_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _log(spark, base_dir).select("host", "ts_raw", "bytes").persist(StorageLevel.MEMORY_AND_DISK)
     out = run_dir(spark, "weblog_named_outputs")
     try:
-        log.select("host", "ts_raw").write.mode("overwrite").parquet(f"{out}/timestamps")
-        W.bytes_per_host(log).write.mode("overwrite").parquet(f"{out}/responsesizes")
+        log.select("host", "ts_raw").write.mode("errorifexists").parquet(f"{out}/timestamps")
+        W.bytes_per_host(log).write.mode("errorifexists").parquet(f"{out}/responsesizes")
     finally:
         log.unpersist()
     return spark.read.parquet(f"{out}/responsesizes")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None = None, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as ``sep``-separated text without header.
 
-    ``files`` sets the number of output files by hash repartitioning; leave it
+    ``mode`` is a Spark save mode; the default refuses to replace an existing
+    folder. ``files`` sets the number of output files by hash repartitioning; leave it
     None to keep the current partitioning (for example after a sort, whose
     order a repartition would destroy).
     """
@@ -18,7 +19,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None
     ).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str, sort_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write Parquet with one folder per value of ``by``, rows sorted by ``sort_by`` within each file."""
     out = df.repartition(by)
     if sort_by:

@@ -40,7 +40,7 @@ def write_sharded_index(postings: DataFrame, path: str, n: int) -> None:
     (
         with_shard.repartitionByRange(parts, "shard", "term", "doc_id")
         .sortWithinPartitions("shard", "term", "doc_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("shard")
         .parquet(path)
     )
