@@ -391,7 +391,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
     try:
         accepted, rejected = split_access_log(flagged)
         for df, name in ((accepted, "records"), (rejected, "quarantine")):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
+            # One partition folder per source file, written by at most 8 tasks:
+            # few files per folder, and a very large log file is still split.
+            spread = F.pmod(F.xxhash64("byte_offset"), F.lit(8))
+            df.repartition(F.col("file_name"), spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
                 f"{root}/{name}"
             )
         flagged.select("file_name").distinct().write.mode("append").parquet(log_path)
