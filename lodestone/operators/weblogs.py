@@ -88,14 +88,15 @@ def hits_per_file_name(requests: DataFrame) -> DataFrame:
     )
 
 
-def sizes_sorted_per_host(log: DataFrame, salts: int = 64) -> DataFrame:
+def sizes_sorted_per_host(log: DataFrame, salts: int = 1024) -> DataFrame:
     """(host, pos, bytes): every line of a host numbered in ascending size.
 
     Lines of equal size are interchangeable, so positions are computed from
     counts: first per (host, size, salt), where the salt spreads a hot host's
     lines over many tasks, then running totals over the distinct sizes of each
     host and over the salts of each size. Rows are regenerated from the counts
-    in parallel. No task ever holds all the lines of one host.
+    in parallel. No task ever holds all the lines of one host, and each
+    regenerated chunk holds about 1/``salts`` of one (host, size) group.
     """
     salt = F.pmod(F.xxhash64("file_name", "byte_offset"), F.lit(salts)).alias("_salt")
     chunks = log.groupBy("host", "bytes", salt).agg(F.count(F.lit(1)).alias("_n"))
