@@ -10,6 +10,7 @@ is one count per partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,11 @@ def number_in_order(df: DataFrame, order: list[Column], pos_col: str = "pos") ->
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     # Reliable checkpoint: fixes partition contents so counting and numbering
-    # see the same rows, and survives executor loss.
-    ordered = ordered.checkpoint(eager=True)
+    # see the same rows, and survives executor loss. Persisting first lets the
+    # checkpoint write read the sorted rows back instead of sorting again.
+    cached = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = cached.checkpoint(eager=True)
+    cached.unpersist()
 
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
