@@ -61,15 +61,12 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
         accepted, rejected = split_access_log(flagged)
         accepted.write.mode("errorifexists").parquet(f"{out}/records")
         rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+        flagged.agg(
+            F.count_if(F.col("_accepted")).alias("accepted"), F.count_if(~F.col("_accepted")).alias("rejected")
+        ).write.mode("errorifexists").parquet(f"{out}/counts")
     finally:
         flagged.unpersist()
-    records = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/records")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    counts = spark.createDataFrame(
-        [(records.count(), quarantine.count())], "accepted bigint, rejected bigint"
-    )
-    counts.write.mode("errorifexists").parquet(f"{out}/counts")
-    return records
+    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/records")
 
 
 def http_request_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
