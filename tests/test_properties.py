@@ -256,3 +256,14 @@ def test_hourly_stream_restart(spark, base_dir, tmp_path):
     got = {r["hour"]: r["hits"] for r in spark.read.parquet(out).collect()}
     want = {r["hour"]: r["hits"] for r in weblogs.hits_by_hour(spark, base_dir).collect()}
     assert got == want
+
+
+def test_ingest_counts_add_up(spark, base_dir, tmp_path):
+    lines = read_table(spark, base_dir, "weblog_lines")
+    out = str(tmp_path / "ingest")
+    records = weblogs.ingest_lines(spark, lines, out)
+    counts = spark.read.parquet(f"{out}/counts").first()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert counts["accepted"] == records.count()
+    assert counts["rejected"] == quarantine.count()
+    assert counts["accepted"] + counts["rejected"] == lines.count()
