@@ -60,8 +60,7 @@ class KeywordBudgets:
     def __init__(self, bids: pd.DataFrame, remaining: np.ndarray | None = None):
         # Bids sorted by (client_id, bid_pos) descending, so the first of equal
         # scores is the greatest key.
-        order = sorted(range(len(bids)), key=lambda i: (bids["client_id"].iloc[i], int(bids["bid_pos"].iloc[i])), reverse=True)
-        b = bids.iloc[order].reset_index(drop=True)
+        b = bids.sort_values(["client_id", "bid_pos"], ascending=False, kind="stable").reset_index(drop=True)
         self.client = b["client_id"].to_numpy(dtype=object)
         self.pos = b["bid_pos"].to_numpy(dtype=np.int64)
         self.budget = b["budget"].to_numpy(dtype=np.float64)
