@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240607)).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -17,11 +17,11 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _POWERS = {"n": 0, "up": np.empty(0, np.uint64), "down": np.empty(0, np.uint64)}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2^64."""
     if _POWERS["n"] < n:
         size = max(n, 1 << 16)
-        for key, factor in (("up", _BASE), ("down", _INVERSE)):
+        for key, factor in (("up", BASE), ("down", _INVERSE)):
             steps = np.full(size, factor, dtype=np.uint64)
             steps[0] = 1
             _POWERS[key] = np.cumprod(steps, dtype=np.uint64)
@@ -50,7 +50,7 @@ def word_hashes(text: str) -> np.ndarray:
     if not len(data):
         return np.empty(0, np.uint64)
     starts, ends = word_spans(data)
-    up, down = _powers(len(data))
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * up, dtype=np.uint64, out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] if len(starts) else np.empty(0, np.uint64))
@@ -69,5 +69,5 @@ def shingle_hashes(text: str, size: int = 5) -> np.ndarray:
     n = len(words) - size + 1
     joined = np.zeros(n, dtype=np.uint64)
     for i in range(size):
-        joined = joined * _BASE + words[i : i + n]
+        joined = joined * BASE + words[i : i + n]
     return np.unique(mix(joined))

@@ -6,11 +6,13 @@ page or piece, with sizes, digests and decisions of the operator it applies.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.io import materialize, read_table, run_dir
-from lodestone.llm import host_rules, mixing, sharding
+from lodestone.llm import host_rules, mixing, packing, sharding, token_counts, winnowing
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +52,32 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return host_rules.judged(counted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "host_rate"
     )
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names on every node."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens; one row per piece, with a checksum of its ids."""
+    docs = read_table(spark, base_dir, "documents")
+    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document and whether it exceeds 1024 tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count(F.col("text"), _tokenizer("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, with their likeness."""
+    compared = winnowing.compare_with_next(read_table(spark, base_dir, "documents"))
+    return compared.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
