@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.io import materialize, read_table, run_dir
-from lodestone.llm import host_rules, mixing, packing, sharding, token_counts, winnowing
+from lodestone.llm import host_rules, mixing, near_duplicates, packing, quality, sharding, token_counts, winnowing
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +81,20 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and an edited copy, with their likeness."""
     compared = winnowing.compare_with_next(read_table(spark, base_dir, "documents"))
     return compared.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels; the rest is held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "n_chars")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, and the number of links of its text."""
+    docs = read_table(spark, base_dir, "documents")
+    found = near_duplicates.near_duplicates(docs, run_dir(spark, "near_duplicate_documents"))
+    return found.select("doc_id", "class_id", "n_links")
