@@ -155,27 +155,33 @@ def near_duplicates(
     spark = docs.sparkSession
     links = tested = spark.createDataFrame([], "a binary, b binary")
     classes = spark.createDataFrame([], "node binary, root binary")
-    turn = 0
+    turn = drawn = 0
     while True:
         grouped = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        drawn = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "root")
+        # More hubs in each round, so that few rounds are needed.
+        seeds = range(drawn, drawn + min(1 << turn, 16))
+        draws = [F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node", "root") for seed in seeds]
+        hubs = grouped.groupBy("key").agg(F.array(*[F.min(draw) for draw in draws]).alias("hubs"))
         pairs = (
-            grouped.join(grouped.groupBy("key").agg(F.min(drawn).alias("hub")), "key")
+            grouped.join(hubs, "key")
+            .select("node", "root", F.explode("hubs").alias("hub"))
             .where(F.col("root") != F.col("hub.root"))
             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
+        # Stored first: where they are few, Spark then brings them to the sets instead of moving all sets.
+        pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
         b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
         compared = pairs.join(a, "a").join(b, "b").select("a", "b", jaccard("of_a", "of_b").alias("similarity"))
-        compared = materialize(compared, f"{folder}/pairs-{turn}")
+        compared = materialize(compared, f"{folder}/compared-{turn}")
         found = compared.where(F.col("similarity") >= similarity).select("a", "b")
         if found.isEmpty():
             break
-        links, tested = links.union(found), tested.union(compared.select("a", "b"))
+        links, tested = links.union(found), tested.union(pairs)
         classes = components(links, f"{folder}/classes-{turn}")
-        turn += 1
+        turn, drawn = turn + 1, seeds.stop
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     rows = signed.select("doc_id", "node").join(classes, "node", "left").join(ends, "node", "left")
