@@ -159,7 +159,7 @@ def near_duplicates(
     while True:
         grouped = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # More hubs in each round, so that few rounds are needed.
-        seeds = range(drawn, drawn + min(1 << turn, 16))
+        seeds = range(drawn, drawn + min(1 << turn, 4))
         draws = [F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node", "root") for seed in seeds]
         hubs = grouped.groupBy("key").agg(F.array(*[F.min(draw) for draw in draws]).alias("hubs"))
         pairs = (
