@@ -74,6 +74,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, rank: int = 8
     random = np.random.default_rng(seed)
     model = FactorisationMachine(0.0, np.zeros(size), random.normal(0, 0.02, (size, rank)))
     of_weights, of_factors, of_bias = np.full(size, 1e-2), np.full((size, rank), 1e-2), 1e-2
+    if not rows:
+        model.factors[:] = 0
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
             index, value, label = rows[i]
