@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 
 def wall_clock(ts: Column, tz: str) -> Column:
-    """Timestamp whose rendering in the session zone is ``ts``'s wall clock in ``tz``.
+    """``ts`` as a zone-free timestamp that shows the wall clock in ``tz``.
 
     ``hour``, ``to_date`` and ``date_trunc`` applied to the result therefore
     give the hour, day or week in ``tz`` whatever the session zone is.
     """
-    in_utc = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.from_utc_timestamp(in_utc, F.lit(tz))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    in_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), in_utc)

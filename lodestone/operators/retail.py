@@ -234,15 +234,21 @@ def bayes_feature_rates(features: DataFrame, thresholds: dict[str, int] = DEFAUL
 
 
 def bayes_classify(
-    features: DataFrame, rates: dict[str, float] = DEFAULT_RATES, thresholds: dict[str, int] = DEFAULT_THRESHOLDS
+    features: DataFrame,
+    rates: dict[str, float] = DEFAULT_RATES,
+    thresholds: dict[str, int] = DEFAULT_THRESHOLDS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(item_id, p, predicted): product of per-feature rates, normalised against the complement."""
+    """(item_id, p, predicted): product of per-feature rates, normalised against the complement.
+
+    ``keep`` names columns of ``features`` to carry along.
+    """
     flags = feature_flags(features, thresholds)
     xs = [F.when(flags[name], F.lit(float(rates[name]))).otherwise(F.lit(1.0 - float(rates[name]))) for name in FEATURE_COLUMNS]
     yes = xs[0] * xs[1] * xs[2]
     no = (F.lit(1.0) - xs[0]) * (F.lit(1.0) - xs[1]) * (F.lit(1.0) - xs[2])
     p = F.try_divide(yes, yes + no)
-    return features.select("item_id", p.alias("p"), F.coalesce(p > 0.5, F.lit(False)).alias("predicted"))
+    return features.select("item_id", p.alias("p"), F.coalesce(p > 0.5, F.lit(False)).alias("predicted"), *keep)
 
 
 def learned_rates(rates: DataFrame, fallback: float = 0.5) -> dict[str, float]:

@@ -48,7 +48,7 @@ def response_size_stats(requests: DataFrame) -> DataFrame:
         F.min("bytes").alias("min_bytes"),
     )
     return agg.filter(F.col("_n") > 0).select(
-        F.floor(F.col("_total") / F.col("_n")).cast("bigint").alias("mean_bytes"),
+        F.expr("_total div _n").alias("mean_bytes"),
         F.col("max_bytes").cast("bigint"),
         F.col("min_bytes").cast("bigint"),
     )
@@ -76,7 +76,7 @@ def hits_by_hour(requests: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def hits_by_size(requests: DataFrame, width: int = 1024) -> DataFrame:
     """(bucket, hits): response size divided by ``width``, rounded down."""
-    bucket = F.floor(F.col("bytes") / F.lit(width)).cast("bigint")
+    bucket = F.expr(f"bytes div {int(width)}")
     return requests.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -103,11 +103,15 @@ def sizes_sorted_per_host(log: DataFrame, salts: int = 1024) -> DataFrame:
     sizes = chunks.groupBy("host", "bytes").agg(F.sum("_n").alias("_size_n"))
     by_size = Window.partitionBy("host").orderBy("bytes").rowsBetween(Window.unboundedPreceding, -1)
     size_start = sizes.select(
-        "host", "bytes", F.coalesce(F.sum("_size_n").over(by_size), F.lit(0)).alias("_size_start")
+        F.col("host").alias("_host"),
+        F.col("bytes").alias("_bytes"),
+        F.coalesce(F.sum("_size_n").over(by_size), F.lit(0)).alias("_size_start"),
     )
     by_salt = Window.partitionBy("host", "bytes").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     chunk_start = chunks.withColumn("_chunk_start", F.coalesce(F.sum("_n").over(by_salt), F.lit(0)))
-    starts = chunk_start.join(size_start, ["host", "bytes"]).withColumn(
+    # A size too large for a long is null; its lines count as well.
+    same_size = (F.col("host") == F.col("_host")) & F.col("bytes").eqNullSafe(F.col("_bytes"))
+    starts = chunk_start.join(size_start, same_size).withColumn(
         "_start", F.col("_size_start") + F.col("_chunk_start")
     )
     return (

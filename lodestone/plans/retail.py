@@ -129,9 +129,7 @@ def bestseller_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "bestseller_classifier")
     R.bayes_feature_rates(features, BESTSELLER_THRESHOLDS).write.mode("errorifexists").parquet(f"{out}/model")
     rates = R.learned_rates(spark.read.parquet(f"{out}/model"))
-    scored = R.bayes_classify(features, rates, BESTSELLER_THRESHOLDS).join(
-        features.select("item_id", "is_top"), "item_id"
-    )
+    scored = R.bayes_classify(features, rates, BESTSELLER_THRESHOLDS, keep=("is_top",))
     scored.write.mode("errorifexists").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored").select("item_id", "p", "predicted", "is_top")
 

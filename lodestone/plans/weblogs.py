@@ -45,7 +45,7 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def weblog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse by grammar A; write accepted records and the quarantine; return the records.
 
-    One parse feeds both writes (persisted in between). A one-row ``counts``
+    A one-row ``counts``
     table records how many lines were accepted and rejected.
     """
     out = run_dir(spark, "weblog_ingest")
@@ -54,19 +54,15 @@ def weblog_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write ``out``/records, ``out``/quarantine and ``out``/counts from ``lines``."""
-    flagged = lines.withColumn("_accepted", is_access_log_line(F.col("line"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        accepted, rejected = split_access_log(flagged)
-        accepted.write.mode("errorifexists").parquet(f"{out}/records")
-        rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-        flagged.agg(
-            F.count_if(F.col("_accepted")).alias("accepted"), F.count_if(~F.col("_accepted")).alias("rejected")
-        ).write.mode("errorifexists").parquet(f"{out}/counts")
-    finally:
-        flagged.unpersist()
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/records")
+    accepted, rejected = split_access_log(lines)
+    accepted.write.mode("errorifexists").parquet(f"{out}/records")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    records = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{out}/records")
+    quarantine = spark.read.schema(rejected.schema).parquet(f"{out}/quarantine")
+    # The stored tables know their row counts.
+    counts = spark.createDataFrame([(records.count(), quarantine.count())], "accepted long, rejected long")
+    counts.write.mode("errorifexists").parquet(f"{out}/counts")
+    return records
 
 
 def http_request_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,10 +289,6 @@ SELECT count(*) AS processed,
 FROM weblog_lines
 """
 
-HOST_PREFIX_SHARDS_SQL = f"""
-SELECT host, bytes, split_part(host, '.', 1) AS prefix FROM ({BYTES_PER_HOST_SQL})
-"""
-
 SIZES_SORTED_PER_HOST_SQL = f"""
 SELECT host, row_number() OVER (PARTITION BY host ORDER BY bytes) AS pos, bytes
 FROM ({ACCESS_LOG_SQL})
@@ -371,42 +363,25 @@ def hourly_hits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Load the lines of files not loaded before into ``root``/records and ``root``/quarantine.
+    """Add the lines that ``root``/records and ``root``/quarantine do not hold yet.
 
-    Both tables are partitioned by source file. New files are found by an
-    anti-join with the ``root``/loaded_files log; their partitions are written
-    with dynamic partition overwrite, and only then are the files logged. A
-    rerun after an interruption rewrites the same partitions, so no line is
-    stored twice, and files already logged are skipped.
+    A line is known by its file and byte offset, so a file that has grown adds
+    its new lines, and a rerun after an interruption adds what is missing.
     """
     from lodestone.sinks.snapshots import path_exists
 
-    log_path = f"{root}/loaded_files"
-    if path_exists(spark, log_path):
-        lines = lines.join(spark.read.parquet(log_path), "file_name", "left_anti")
-    flagged = lines.withColumn("_accepted", is_access_log_line(F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, rejected = split_access_log(flagged)
-        for df, name in ((accepted, "records"), (rejected, "quarantine")):
-            # One partition folder per source file, written by at most 8 tasks:
-            # few files per folder, and a very large log file is still split.
-            spread = F.pmod(F.xxhash64("byte_offset"), F.lit(8))
-            df.repartition(F.col("file_name"), spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
-                f"{root}/{name}"
-            )
-        flagged.select("file_name").distinct().write.mode("append").parquet(log_path)
-    finally:
-        flagged.unpersist()
+    key = ["file_name", "byte_offset"]
+    for rows, name in zip(split_access_log(lines), ("records", "quarantine")):
+        if path_exists(spark, f"{root}/{name}"):
+            stored = spark.read.schema(rows.schema).parquet(f"{root}/{name}").select(*key)
+            rows = rows.join(stored, key, "left_anti")
+        rows.write.mode("append").parquet(f"{root}/{name}")
     return read_loaded(spark, root)
 
 
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
     """The typed table of an incremental load folder."""
-    return (
-        spark.read.option("basePath", f"{root}/records")
-        .parquet(f"{root}/records")
-        .select(*[F.col(c).cast(t.dataType) for c, t in zip(ACCESS_LOG_SCHEMA.fieldNames(), ACCESS_LOG_SCHEMA.fields)])
-    )
+    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(f"{root}/records")
 
 
 def weblog_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BID_ENTRY = "^bid=(.+)\\|([0-9]+)$"
+_BID_ENTRY = "^bid=(.+)\\|([0-9]+)\\z"
 
 
 def parse_bids(lines: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def parse_bids(lines: DataFrame) -> DataFrame:
     """
     has_tab = F.col("line").contains("\t")
     client = F.when(has_tab, F.substring_index(F.col("line"), "\t", 1)).otherwise(F.col("line"))
-    rest = F.when(has_tab, F.regexp_extract(F.col("line"), "^[^\\t]*\\t(.*)$", 1)).otherwise(F.lit(""))
+    rest = F.when(has_tab, F.regexp_extract(F.col("line"), "(?s)^[^\\t]*\\t(.*)", 1)).otherwise(F.lit(""))
     staged = lines.select(client.alias("client_id"), rest.alias("_rest"), "file_name", "line_no")
     last = staged.groupBy("client_id").agg(
         F.max_by(F.col("_rest"), F.struct("file_name", "line_no")).alias("_rest")

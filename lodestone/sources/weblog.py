@@ -29,20 +29,13 @@ _NS = "[^ \\t\\n\\x0B\\f\\r]"
 GRAMMAR_A = (
     "(?s)^(" + _NS + "+) (" + _NS + "+) (" + _NS + "+) "
     "\\[([A-Za-z0-9_:/]+[ \\t\\n\\x0B\\f\\r][+-][0-9]{4})\\] "
-    '"(.+)" ([0-9]{3}) ([0-9]+)$'
+    '"(.+)" ([0-9]{3}) ([0-9]+)\\z'
 )
 
 GRAMMAR_B = (
     "(?s)^(" + _NS + "+) - - \\[(.*)\\] "
     '"(' + _NS + "+) (/" + _NS + "*) HTTP/" + _NS + '+" '
-    "(" + _NS + "+) ([0-9]+)$"
-)
-
-# Grammar A anchored at the start only: a line may continue after the size.
-GRAMMAR_A_PREFIX = (
-    "(?s)^(" + _NS + "+) (" + _NS + "+) (" + _NS + "+) "
-    "\\[([A-Za-z0-9_:/]+[ \\t\\n\\x0B\\f\\r][+-][0-9]{4})\\] "
-    '"(.+?)" ([0-9]{3}) ([0-9]+)'
+    "(" + _NS + "+) ([0-9]+)\\z"
 )
 
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -90,19 +83,20 @@ def is_access_log_line(line: Column) -> Column:
 def access_log_fields(line: Column) -> list[Column]:
     """The typed grammar-A fields of ``line`` (meaningful only for matches)."""
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, GRAMMAR_A, i)
-
-    ts_raw = g(4)
+    # One rewrite instead of a match per field: only the last part, time and
+    # request around the first quote, may hold white space.
+    parts = F.split(F.regexp_replace(line, GRAMMAR_A, '$1 $2 $3 $6 $7 $4"$5'), " ", 6)
+    ts_raw = F.substring_index(F.get(parts, F.lit(5)), '"', 1)
+    request = F.substr(F.get(parts, F.lit(5)), F.length(ts_raw) + 2)
     return [
-        g(1).alias("host"),
-        g(2).alias("ident"),
-        g(3).alias("user"),
+        F.get(parts, F.lit(0)).alias("host"),
+        F.get(parts, F.lit(1)).alias("ident"),
+        F.get(parts, F.lit(2)).alias("user"),
         ts_raw.alias("ts_raw"),
         parse_log_time(ts_raw).alias("ts"),
-        g(5).alias("request"),
-        g(6).try_cast("int").alias("status"),
-        g(7).try_cast("bigint").alias("bytes"),
+        request.alias("request"),
+        F.get(parts, F.lit(3)).try_cast("int").alias("status"),
+        F.get(parts, F.lit(4)).try_cast("bigint").alias("bytes"),
     ]
 
 
