@@ -181,6 +181,10 @@ def near_duplicates(
             break
         links, tested = links.union(found), tested.union(pairs)
         classes = components(links, f"{folder}/classes-{turn}")
+        # Prefixes whose texts are all in one class by now have nothing left to find.
+        grouped = members.join(classes, "node", "left").withColumn("root", F.xxhash64(F.coalesce("root", "node")))
+        mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        members = materialize(members.join(mixed, "key", "left_semi"), f"{folder}/members-{turn}")
         turn, drawn = turn + 1, seeds.stop
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
