@@ -77,10 +77,23 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and read it back, cutting the lineage in one job."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to ``path`` as Parquet and read it back, cutting the lineage in one job.
+
+    Nothing reads the job's shuffle files again once the table is written, so
+    they are removed at its end; otherwise a chain of such steps fills the disks.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
