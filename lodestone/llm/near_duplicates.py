@@ -93,6 +93,20 @@ def shingle_bytes(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_hashes(text or "", SHINGLE).tobytes() for text in texts], dtype="object")
 
 
+def possible_members(rows: DataFrame, nodes: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """``rows`` without most of those whose ``node`` is not in ``nodes``; every one that is in it stays.
+
+    Each node sets one of ``bits`` bits, so that what is broadcast has a fixed
+    size (4 MB). Where nodes fill it, more rows pass; a join has to follow.
+    """
+    block = 8 * 4096  # Spark's bitmaps have 4096 bytes
+    place = F.pmod(F.xxhash64("node"), F.lit(bits))
+    bitmaps = nodes.groupBy(F.floor(place / block).alias("_block")).agg(F.bitmap_construct_agg(place % block).alias("_bits"))
+    at = rows.withColumns({"_block": F.floor(place / block), "_place": (place % block).cast("int")})
+    is_set = F.expr("bit_get(cast(conv(hex(substr(_bits, _place div 8 + 1, 1)), 16, 10) as int), _place % 8) = 1")
+    return at.join(F.broadcast(bitmaps), "_block").where(is_set).select(*rows.columns)
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root``, the least node it is linked with over any path.
 
@@ -147,9 +161,10 @@ def near_duplicates(
     members = rows.join(shared.where("low != high"), "shortest").select(F.explode("keys").alias("key"), "node").distinct()
     members = materialize(members, f"{folder}/members")
 
-    # One copy of each text is kept before rows move, then those with candidates stay.
-    texts = docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).groupBy("node").agg(F.first("text").alias("text"))
-    texts = texts.join(members.select("node").distinct(), "node", "left_semi")
+    # Texts without candidates and all but one copy of each are left out before rows move.
+    candidates = members.select("node").distinct()
+    texts = possible_members(docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")), candidates)
+    texts = texts.groupBy("node").agg(F.first("text").alias("text")).join(candidates, "node", "left_semi")
     sets = materialize(texts.select("node", shingle_bytes("text").alias("shingles")), f"{folder}/sets")
 
     spark = docs.sparkSession

@@ -161,6 +161,14 @@ def test_near_duplicates_match_all_pairs(spark, empty, tmp_path):
     assert near_duplicates.near_duplicates(empty, str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 25])
+def test_filter_before_the_join_keeps_every_member(spark, bits):
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).cast("binary").alias("node"), "id")
+    passed = near_duplicates.possible_members(rows, rows.where("id % 20 = 0").select("node"), bits)
+    ids = {row.id for row in passed.collect()}
+    assert {*range(0, 20_000, 20)} <= ids and len(ids) < 2_000
+
+
 def test_rule_counts_match_plain_python(docs):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
