@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestone.operators.joins import broadcast_if_small
 
 DEFAULT_RATES = {"reviews": 0.8, "positive": 0.9, "similar": 0.7}
 DEFAULT_THRESHOLDS = {"reviews": 60, "positive": 30, "similar": 150}
@@ -108,18 +107,16 @@ def cluster_medoids(distances: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def assign_to_medoids(purchases: DataFrame, medoids: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def assign_to_medoids(purchases: DataFrame, medoids: DataFrame) -> DataFrame:
     """(customer_id, cluster_id, distance): nearest medoid of every customer in one pass.
 
     Customers sharing nothing with any medoid are 5 from all and go to the
-    lowest cluster_id; a medoid is 0 from itself. The medoids' purchases are
-    broadcast when their row count is within ``max_broadcast_rows``.
+    lowest cluster_id; a medoid is 0 from itself.
     """
     medoid_items = purchases.join(
         medoids.select(F.col("medoid_id").alias("customer_id"), "cluster_id"), "customer_id"
     ).select("cluster_id", "item_id", F.col("rating").alias("rm"))
-    side, _ = broadcast_if_small(medoid_items, max_broadcast_rows)
-    shared = purchases.select("customer_id", "item_id", "rating").join(side, "item_id")
+    shared = purchases.select("customer_id", "item_id", "rating").join(medoid_items, "item_id")
     scored = shared.groupBy("customer_id", "cluster_id").agg(
         F.sum((F.lit(5) - F.abs(F.col("rating") - F.col("rm"))) * 2).alias("_agree")
     )
@@ -162,7 +159,7 @@ def cluster_top_items(members: DataFrame, purchases: DataFrame, products: DataFr
 
 
 def recommend_by_cluster(
-    members: DataFrame, purchases: DataFrame, top_items: DataFrame, n: int = 10, max_broadcast_rows: int = 5_000_000
+    members: DataFrame, purchases: DataFrame, top_items: DataFrame, n: int = 10
 ) -> DataFrame:
     """(customer_id, pos, item_id): the cluster's best items the customer does not own, first n.
 
@@ -171,7 +168,7 @@ def recommend_by_cluster(
     """
     owned = purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
     who = members.select("customer_id", "cluster_id").join(owned, "customer_id", "left").fillna(0, ["_owned"])
-    lists, _ = broadcast_if_small(top_items.select("cluster_id", F.col("pos").alias("_lp"), "item_id"), max_broadcast_rows)
+    lists = top_items.select("cluster_id", F.col("pos").alias("_lp"), "item_id")
     cond = (who["cluster_id"] == lists["cluster_id"]) & (lists["_lp"] <= who["_owned"] + n)
     candidates = who.join(lists, cond).select(who["customer_id"], "_lp", "item_id")
     fresh = candidates.join(purchases.select("customer_id", "item_id"), ["customer_id", "item_id"], "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.net import ipv4_number
 from lodestone.functions.text import url_file_name_any
 from lodestone.functions.time import wall_clock
-from lodestone.operators.joins import broadcast_if_small
+from lodestone.io import materialize
 from lodestone.operators.ordering import number_in_order
 
 
@@ -24,15 +24,18 @@ def bytes_per_host(log: DataFrame) -> DataFrame:
     return log.groupBy("host").agg(F.sum("bytes").cast("bigint").alias("bytes"))
 
 
-def host_activity(log: DataFrame) -> DataFrame:
+def host_activity(log: DataFrame, folder: str) -> DataFrame:
     """(host, request, n, host_bytes): each host's requests with counts.
 
     Flat rather than one list per host, because a busy host's request list
-    has no size bound. ``host_bytes`` repeats the host's byte total.
+    has no size bound. ``host_bytes`` repeats the host's byte total. ``folder``
+    is a new folder for the counts and totals: joined as stored tables, adaptive
+    execution can split a busy host, which it can't below an aggregate.
     """
-    # Host totals come from the per-request aggregate, so the log is read once.
     per_request = log.groupBy("host", "request").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("_b"))
+    per_request = materialize(per_request, f"{folder}/requests")
     totals = per_request.groupBy("host").agg(F.sum("_b").cast("bigint").alias("host_bytes"))
+    totals = materialize(totals, f"{folder}/totals")
     return per_request.drop("_b").join(totals, "host")
 
 
@@ -125,31 +128,23 @@ def sizes_sorted_per_host(log: DataFrame, salts: int = 1024) -> DataFrame:
     )
 
 
-def locate_hosts(log: DataFrame, blocks: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def locate_hosts(log: DataFrame, blocks: DataFrame) -> DataFrame:
     """``log`` plus country_code and city from non-overlapping IPv4 ranges.
 
     ``blocks`` has start_ip, end_ip (inclusive), country_code, city. Ranges
-    are keyed by each /8 block they cover, so the lookup is an equi-join on
-    the address's first octet plus a range test. A range table of at most
-    ``max_broadcast_rows`` rows is broadcast; larger ones are joined on /16
-    blocks by shuffle, which adaptive execution splits if a block is hot.
-    Host names and unmatched addresses get nulls.
+    are keyed by each /16 block they cover, so the lookup is an equi-join on
+    the address's first two octets plus a range test. Host names and unmatched
+    addresses get nulls.
     """
     keyed = log.withColumn("_ip", ipv4_number(F.col("host")))
-    small, is_small = broadcast_if_small(blocks, max_broadcast_rows)
-    shift = 24 if is_small else 16
-    ranges = small.select(
-        F.explode(
-            F.sequence(F.shiftright("start_ip", shift), F.shiftright("end_ip", shift))
-        ).alias("_block"),
+    ranges = blocks.select(
+        F.explode(F.sequence(F.shiftright("start_ip", 16), F.shiftright("end_ip", 16))).alias("_block"),
         F.col("start_ip").alias("_start"),
         F.col("end_ip").alias("_end"),
         "country_code",
         "city",
     )
-    if is_small:
-        ranges = F.broadcast(ranges)
-    keyed = keyed.withColumn("_block", F.shiftright("_ip", shift))
+    keyed = keyed.withColumn("_block", F.shiftright("_ip", 16))
     cond = (
         (keyed["_block"] == ranges["_block"])
         & (keyed["_ip"] >= ranges["_start"])

@@ -12,7 +12,7 @@ tables registered as views; the tests compare both.
 from __future__ import annotations
 
 import os
-import sys
+import shlex
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +112,8 @@ def weblog_bytes_per_host(spark: SparkSession, base_dir: str, files: int = 4) ->
 
 def weblog_host_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host and request text: count, with the host's byte total."""
-    return W.host_activity(_log(spark, base_dir)).select("host", "request", "n", "host_bytes")
+    active = W.host_activity(_log(spark, base_dir), run_dir(spark, "weblog_host_activity"))
+    return active.select("host", "request", "n", "host_bytes")
 
 
 def weblog_record_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def script_totals(lines: DataFrame, command: list[str]) -> DataFrame:
     """
     spark = lines.sparkSession
     ship_package(spark)
-    emitted = lines.select("line").rdd.map(lambda r: r[0]).pipe(" ".join(command), checkCode=True)
+    emitted = lines.select("line").rdd.map(lambda r: r[0]).pipe(shlex.join(command), checkCode=True)
     pairs = emitted.map(lambda s: tuple(s.split("\t", 1)))
     df = spark.createDataFrame(pairs, "key string, value string")
     return df.groupBy(F.col("key").alias("host")).agg(
@@ -201,8 +202,12 @@ def script_totals(lines: DataFrame, command: list[str]) -> DataFrame:
 
 
 def weblog_script_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bytes per host as emitted by the line script run over every partition."""
-    return script_totals(_lines(spark, base_dir), [sys.executable, LINE_BYTES_SCRIPT])
+    """Bytes per host as emitted by the line script run over every partition.
+
+    The command carries the script's text, so executors need no copy of the file.
+    """
+    with open(LINE_BYTES_SCRIPT, encoding="utf-8") as script:
+        return script_totals(_lines(spark, base_dir), [spark.sparkContext.pythonExec, "-c", script.read()])
 
 
 # --- DuckDB statements of the same results ------------------------------------------------
