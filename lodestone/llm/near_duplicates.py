@@ -8,7 +8,7 @@ the wanted similarity meets in some tree with the wanted recall.
 Texts under one prefix are not all compared with each other. They are compared
 with one of them, the hub, at every prefix length, which takes work in
 proportion to their number. Hubs are drawn anew in each round, among texts that
-are not in one class yet, until a round finds nothing. Every candidate pair is
+are not known to be in one class yet, until a round finds nothing. Every candidate pair is
 verified on the full shingle sets.
 """
 
@@ -131,6 +131,19 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         edges = materialize(edges, f"{folder}/{step}")
 
 
+def least_nearby(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node at most two links away.
+
+    Texts linked to one hub get one root. Texts of a class may still differ in
+    it, which costs comparisons and loses none; :func:`components` is exact.
+    """
+    a, b = links.columns
+    both = links.union(links.select(b, a)).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select(F.col("node").alias("other"), F.least("node", "least").alias("root"))
+    return both.join(least, "other").groupBy("node").agg(F.min("root").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame,
     folder: str,
@@ -169,16 +182,16 @@ def near_duplicates(
 
     spark = docs.sparkSession
     links = tested = spark.createDataFrame([], "a binary, b binary")
-    classes = spark.createDataFrame([], "node binary, root binary")
+    near = spark.createDataFrame([], "node binary, root binary")
+    members = members.withColumn("root", F.col("node"))
     turn = drawn = 0
     while True:
-        grouped = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # More hubs in each round, so that few rounds are needed.
         seeds = range(drawn, drawn + min(1 << turn, 4))
         draws = [F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node", "root") for seed in seeds]
-        hubs = grouped.groupBy("key").agg(F.array(*[F.min(draw) for draw in draws]).alias("hubs"))
+        hubs = members.groupBy("key").agg(F.array(*[F.min(draw) for draw in draws]).alias("hubs"))
         pairs = (
-            grouped.join(hubs, "key")
+            members.join(hubs, "key")
             .select("node", "root", F.explode("hubs").alias("hub"))
             .where(F.col("root") != F.col("hub.root"))
             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
@@ -195,13 +208,15 @@ def near_duplicates(
         if found.isEmpty():
             break
         links, tested = links.union(found), tested.union(pairs)
-        classes = components(links, f"{folder}/classes-{turn}")
-        # Prefixes whose texts are all in one class by now have nothing left to find.
-        grouped = members.join(classes, "node", "left").withColumn("root", F.xxhash64(F.coalesce("root", "node")))
-        mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        near = materialize(least_nearby(found.union(near)), f"{folder}/near-{turn}")
+        # Prefixes whose texts are all known to be in one class have nothing left to find.
+        members = members.drop("root").join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        name = F.xxhash64("root")
+        mixed = members.groupBy("key").agg(F.min(name).alias("low"), F.max(name).alias("high")).where("low != high")
         members = materialize(members.join(mixed, "key", "left_semi"), f"{folder}/members-{turn}")
         turn, drawn = turn + 1, seeds.stop
 
+    classes = components(links, f"{folder}/classes")
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     rows = signed.select("doc_id", "node").join(classes, "node", "left").join(ends, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
