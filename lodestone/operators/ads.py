@@ -6,11 +6,10 @@ one at a time in (ts, search_id) order: among bids with 0 < bid <= remaining,
 the highest ``bid * click_rate * (1 - exp(-remaining / budget))`` wins (ties
 to the greatest (client_id, bid_pos)) and pays its bid.
 
-Keywords are independent, so they run in parallel; within a keyword the
-outcome of each search depends on all earlier ones. :func:`allocate`
-therefore hash-partitions by keyword, sorts within partitions, and streams
-the rows through a pandas step function that keeps only the current
-keyword's budgets in memory, however many searches the keyword has.
+The winner does not depend on the search itself, only on how many searches of
+the keyword came before. :func:`allocate` therefore works out the winners of a
+keyword from its bids alone, numbers all searches in order, and joins the two
+by that number. No task holds all searches of a keyword.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestone.io import ship_package
+from lodestone.operators.ordering import number_in_order
 
 ALLOCATION_SCHEMA = T.StructType(
     [
@@ -54,19 +54,38 @@ def keyword_bidders(bids: DataFrame) -> DataFrame:
     )
 
 
+def packed_bids(bids: DataFrame) -> DataFrame:
+    """(keyword, bids array) with each keyword's bids in a fixed order."""
+    return bids.where("keyword is not null").groupBy("keyword").agg(
+        F.array_sort(F.collect_list(F.struct("client_id", "bid_pos", "budget", "bid", "click_rate"))).alias("bids")
+    )
+
+
 class KeywordBudgets:
-    """Remaining budgets of one keyword's bids and the rule that serves a search."""
+    """Remaining budgets of one keyword's bids and the rule that serves a search.
+
+    ``bids`` is a value of :func:`packed_bids` inside a pandas function;
+    ``remaining`` maps (client_id, bid_pos) to what is left of a budget. A bid
+    that is not in it has its whole budget.
+    """
 
-    def __init__(self, bids: pd.DataFrame, remaining: np.ndarray | None = None):
-        # Bids sorted by (client_id, bid_pos) descending, so the first of equal
+    def __init__(self, bids, remaining: dict[tuple[str, int], float] | None = None):
+        rows = pd.DataFrame(
+            [b.asDict() if hasattr(b, "asDict") else dict(b) for b in bids],
+            columns=["client_id", "bid_pos", "budget", "bid", "click_rate"],
+        )
+        # Sorted by (client_id, bid_pos) descending, so the first of equal
         # scores is the greatest key.
-        b = bids.sort_values(["client_id", "bid_pos"], ascending=False, kind="stable").reset_index(drop=True)
-        self.client = b["client_id"].to_numpy(dtype=object)
-        self.pos = b["bid_pos"].to_numpy(dtype=np.int64)
-        self.budget = b["budget"].to_numpy(dtype=np.float64)
-        self.bid = b["bid"].to_numpy(dtype=np.float64)
-        self.rate = b["click_rate"].to_numpy(dtype=np.float64)
-        self.remaining = self.budget.copy() if remaining is None else np.asarray(remaining, dtype=np.float64)
+        rows = rows.sort_values(["client_id", "bid_pos"], ascending=False, kind="stable")
+        self.client = rows["client_id"].to_numpy(dtype=object)
+        self.pos = rows["bid_pos"].to_numpy(dtype=np.int64)
+        self.budget = rows["budget"].to_numpy(dtype=np.float64)
+        self.bid = rows["bid"].to_numpy(dtype=np.float64)
+        self.rate = rows["click_rate"].to_numpy(dtype=np.float64)
+        left = remaining or {}
+        self.remaining = np.array(
+            [left.get((c, int(p)), whole) for c, p, whole in zip(self.client, self.pos, self.budget)], dtype=np.float64
+        )
 
     def serve(self) -> tuple[str, int, float, float] | None:
         """Charge the winning bid of one search; None when no bid is eligible."""
@@ -81,32 +100,29 @@ class KeywordBudgets:
         return self.client[i], int(self.pos[i]), float(self.bid[i]), float(self.remaining[i])
 
 
-def _allocate_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Serve sorted rows: per keyword, bid rows (kind 0) first, then searches (kind 1)."""
-    current_key = object()
-    budgets: KeywordBudgets | None = None
-    pending_bids: list[pd.DataFrame] = []
-    for pdf in batches:
-        out = {name: [] for name in ALLOCATION_SCHEMA.fieldNames()}
-        for keyword, group in pdf.groupby("keyword", sort=False, dropna=False):
-            key = None if pd.isna(keyword) else keyword
-            if key != current_key:
-                current_key, budgets, pending_bids = key, None, []
-            bid_rows = group[group["kind"] == 0]
-            if len(bid_rows):
-                pending_bids.append(bid_rows)
-            searches = group[group["kind"] == 1]
-            if len(searches) and budgets is None and pending_bids:
-                budgets = KeywordBudgets(pd.concat(pending_bids))
-            for sid in searches["search_id"].to_numpy():
-                won = budgets.serve() if budgets is not None else None
-                out["search_id"].append(int(sid))
-                out["keyword"].append(key)
-                out["client_id"].append(won[0] if won else None)
-                out["bid_pos"].append(won[1] if won else None)
-                out["price"].append(won[2] if won else None)
-                out["remaining"].append(won[3] if won else None)
-        yield pd.DataFrame(out).astype({"bid_pos": "Int32", "search_id": "int64"})
+#: Winners handed on together.
+CHUNK = 1 << 16
+
+
+def _winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Winning bids of the searches numbered from ``first``, until no bid can pay or the searches end."""
+
+    def frame(found: list[tuple]) -> pd.DataFrame:
+        rows = pd.DataFrame(found, columns=["number", "client_id", "bid_pos", "price", "remaining"])
+        return rows.astype({"number": "int64", "bid_pos": "int32", "price": "float64", "remaining": "float64"})
+
+    for batch in batches:
+        for first, n, bids in zip(batch["first"], batch["n_searches"], batch["bids"]):
+            budgets, found = KeywordBudgets(bids), []
+            for number in range(int(first), int(first) + int(n)):
+                won = budgets.serve()
+                if won is None:
+                    break
+                found.append((number, *won))
+                if len(found) == CHUNK:
+                    yield frame(found)
+                    found = []
+            yield frame(found)
 
 
 def allocate(searches: DataFrame, bids: DataFrame) -> DataFrame:
@@ -116,26 +132,15 @@ def allocate(searches: DataFrame, bids: DataFrame) -> DataFrame:
     ``bids`` has client_id, bid_pos, keyword, budget, bid, click_rate.
     A null keyword matches nothing.
     """
-    ship_package(searches.sparkSession)
-    distinct = searches.dropDuplicates(["search_id"])
-    search_rows = distinct.select(
-        "keyword",
-        F.lit(1).alias("kind"),
-        "ts",
-        "search_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("client_id", "string"), ("bid_pos", "int"), ("budget", "double"), ("bid", "double"), ("click_rate", "double"))],
+    spark = searches.sparkSession
+    ship_package(spark)
+    distinct = searches.dropDuplicates(["search_id"]).select("keyword", "ts", "search_id")
+    numbered = number_in_order(distinct, [F.col("keyword"), F.col("ts"), F.col("search_id")], "number")
+    keywords = numbered.groupBy("keyword").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n_searches"))
+    # A given number of partitions: the rows are few and small, their work is not.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = packed_bids(bids).join(keywords, "keyword").repartition(tasks, "keyword")
+    won = asked.select("first", "n_searches", "bids").mapInPandas(
+        _winners, "number long, client_id string, bid_pos int, price double, remaining double"
     )
-    bid_rows = bids.select(
-        "keyword",
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("bigint").alias("search_id"),
-        "client_id",
-        "bid_pos",
-        "budget",
-        "bid",
-        "click_rate",
-    ).filter(F.col("keyword").isNotNull())
-    rows = search_rows.unionByName(bid_rows)
-    ordered = rows.repartition("keyword").sortWithinPartitions("keyword", "kind", "ts", "search_id", "client_id", "bid_pos")
-    return ordered.mapInPandas(_allocate_partition, ALLOCATION_SCHEMA)
+    return numbered.join(won, "number", "left").select(*ALLOCATION_SCHEMA.fieldNames())

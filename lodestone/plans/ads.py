@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lodestone.io import read_table, read_table_stream, run_dir
+from lodestone.io import materialize, read_table, read_table_stream, run_dir
 from lodestone.operators import ads as A
 from lodestone.operators.retail import keyword_click_rates as click_rates_of
 from lodestone.plans.retail import KEYWORD_CLICK_RATES_SQL, products
@@ -56,7 +56,9 @@ def ad_allocation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searches served from a stream with budgets kept in checkpointed state."""
     out = run_dir(spark, "ad_allocation_stream")
     searches = read_table_stream(spark, base_dir, "search_events", SEARCH_SCHEMA)
-    run_allocation_stream(searches, _bids(spark, base_dir), f"{out}/served", f"{out}/checkpoint")
+    # Stored once: every batch of the stream reads the bids again.
+    bids = materialize(_bids(spark, base_dir), f"{out}/bids")
+    run_allocation_stream(searches, bids, f"{out}/served", f"{out}/checkpoint")
     return spark.read.schema(A.ALLOCATION_SCHEMA).parquet(f"{out}/served")
 
 

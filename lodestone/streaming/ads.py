@@ -4,24 +4,23 @@ Searches are de-duplicated by search_id across the whole stream, joined to
 their keyword's packed bids (a static table), grouped by keyword and served
 by :class:`lodestone.operators.ads.KeywordBudgets` inside
 ``applyInPandasWithState``. The state of a keyword is its bids' remaining
-budgets, so a restart from the checkpoint neither re-serves a search nor
-charges a bid twice. The file sink writes each served search exactly once.
+budgets by client and position, so a restart from the checkpoint neither
+re-serves a search nor charges a bid twice, also when bids were added since. The file sink writes each served search exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lodestone.io import ship_package
-from lodestone.operators.ads import ALLOCATION_SCHEMA, KeywordBudgets
+from lodestone.operators.ads import ALLOCATION_SCHEMA, KeywordBudgets, packed_bids
 
-STATE_SCHEMA = "remaining array<double>"
+STATE_SCHEMA = "client_id array<string>, bid_pos array<int>, remaining array<double>"
 
 
 def _serve_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -30,12 +29,8 @@ def _serve_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     bid_list = pdf["bids"].iloc[0]
     budgets = None
     if bid_list is not None and len(bid_list):
-        bids = pd.DataFrame(
-            [dict(b.asDict()) if hasattr(b, "asDict") else dict(b) for b in bid_list],
-            columns=["client_id", "bid_pos", "budget", "bid", "click_rate"],
-        )
-        remaining = np.asarray(state.get[0], dtype=np.float64) if state.exists else None
-        budgets = KeywordBudgets(bids, remaining)
+        clients, positions, left = state.get if state.exists else ((), (), ())
+        budgets = KeywordBudgets(bid_list, dict(zip(zip(clients, positions), left)))
     out = {name: [] for name in ALLOCATION_SCHEMA.fieldNames()}
     for sid in pdf["search_id"].to_numpy():
         won = budgets.serve() if budgets is not None else None
@@ -46,17 +41,10 @@ def _serve_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         out["price"].append(won[2] if won else None)
         out["remaining"].append(won[3] if won else None)
     if budgets is not None:
-        state.update((budgets.remaining.tolist(),))
+        state.update((budgets.client.tolist(), budgets.pos.tolist(), budgets.remaining.tolist()))
     yield pd.DataFrame(out).astype({"bid_pos": "Int32", "search_id": "int64"})
 
 
-def packed_bids(bids: DataFrame) -> DataFrame:
-    """(keyword, bids array) with each keyword's bids in a fixed order."""
-    return bids.groupBy("keyword").agg(
-        F.array_sort(F.collect_list(F.struct("client_id", "bid_pos", "budget", "bid", "click_rate"))).alias("bids")
-    )
-
-
 def allocate_stream(searches: DataFrame, bids: DataFrame) -> DataFrame:
     """Streaming allocation: one output row per distinct search_id, in append mode."""
     ship_package(searches.sparkSession)
