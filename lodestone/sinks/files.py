@@ -19,9 +19,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", files: int | None
     ).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, sort_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Write Parquet with one folder per value of ``by``, rows sorted by ``sort_by`` within each file."""
-    out = df.repartition(by)
-    if sort_by:
-        out = out.sortWithinPartitions(by, *sort_by)
+def write_partitioned(df: DataFrame, path: str, by: str, sort_by: list[str], mode: str = "errorifexists") -> None:
+    """Write Parquet with one folder per value of ``by``, rows sorted by ``sort_by`` within each file.
+
+    Rows are range-partitioned on both, so a large folder is written by many tasks.
+    """
+    out = df.repartitionByRange(by, *sort_by).sortWithinPartitions(by, *sort_by)
     out.write.mode(mode).partitionBy(by).parquet(path)
