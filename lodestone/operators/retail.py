@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.io import materialize
 
 DEFAULT_RATES = {"reviews": 0.8, "positive": 0.9, "similar": 0.7}
 DEFAULT_THRESHOLDS = {"reviews": 60, "positive": 30, "similar": 150}
@@ -36,16 +37,17 @@ def explode_reviews(products: DataFrame) -> DataFrame:
     )
 
 
-def frequent_customers(reviews: DataFrame, above: int = 5) -> DataFrame:
+def frequent_customers(reviews: DataFrame, folder: str, above: int = 5) -> DataFrame:
     """(customer_id, item_id, rating, n_items) for customers with more than ``above`` distinct items.
 
-    Repeat reviews of an item keep the highest rating.
+    Repeat reviews of an item keep the highest rating. ``folder`` is a new
+    folder for purchases and counts: joined as stored tables, adaptive execution
+    can split a customer with very many items.
     """
     purchases = reviews.groupBy("customer_id", "item_id").agg(F.max("rating").alias("rating"))
-    sizes = purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_items")).filter(
-        F.col("n_items") > above
-    )
-    return purchases.join(sizes, "customer_id")
+    purchases = materialize(purchases, f"{folder}/rated")
+    sizes = purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_items")).filter(F.col("n_items") > above)
+    return purchases.join(materialize(sizes, f"{folder}/counts"), "customer_id")
 
 
 def sample_customers(customers: DataFrame, n: int = 1000, seed: str = "0") -> DataFrame:

@@ -24,7 +24,7 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchases(spark: SparkSession, base_dir: str, above: int = 5) -> DataFrame:
     """Frequent customers' purchases (customer_id, item_id, rating, n_items)."""
-    return R.frequent_customers(R.explode_reviews(products(spark, base_dir)), above)
+    return R.frequent_customers(R.explode_reviews(products(spark, base_dir)), run_dir(spark, "purchases"), above)
 
 
 def product_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def recommend_from_blocks(spark: SparkSession, blocks: DataFrame, medoids: DataF
     """
     parse_products(blocks).write.mode("errorifexists").parquet(f"{out}/products")
     prods = spark.read.parquet(f"{out}/products")
-    R.frequent_customers(R.explode_reviews(prods)).write.mode("errorifexists").parquet(f"{out}/purchases")
+    R.frequent_customers(R.explode_reviews(prods), f"{out}/reviewed").write.mode("errorifexists").parquet(f"{out}/purchases")
     bought = spark.read.parquet(f"{out}/purchases")
     R.assign_to_medoids(bought, medoids).write.mode("errorifexists").parquet(f"{out}/members")
     members = spark.read.parquet(f"{out}/members")

@@ -133,14 +133,14 @@ PRODUCTS = [
 ]
 
 
-def test_products(spark):
+def test_products(spark, tmp_path):
     blocks = spark.createDataFrame([(p,) for p in PRODUCTS], "block string")
     prods = parse_products(blocks)
     assert prods.count() == 2
     assert [tuple(r) for r in R.keyword_click_rates(prods).collect()] == [("Blue", 434)]
     feats = {r["item_id"]: tuple(r)[1:] for r in R.product_features(prods).collect()}
     assert feats == {"P1": (2, 1, 4, True), "P2": (0, 0, 0, False)}
-    bought = R.frequent_customers(R.explode_reviews(prods), above=0)
+    bought = R.frequent_customers(R.explode_reviews(prods), str(tmp_path / "bought"), above=0)
     d = R.customer_distances(bought).collect()
     assert [(r["a"], r["b"], r["distance"]) for r in d] == [("C1", "C2", 4.4)]
     recs = sorted(tuple(r) for r in R.recommend_by_content(bought, prods).collect())
