@@ -1,15 +1,14 @@
 """Find all texts that share most of their five-word shingles.
 
-Candidates come from a MinHash forest. Each tree sorts texts by a sequence of
-minimum hashes; texts under the same prefix are likely alike, the more so the
-longer it is. Prefixes are shortened from the deepest level until a pair at
-the wanted similarity meets in some tree with the wanted recall.
-
-Texts under one prefix are not all compared with each other. They are compared
-with one of them, the hub, at every prefix length, which takes work in
-proportion to their number. Hubs are drawn anew in each round, among texts that
-are not known to be in one class yet, until a round finds nothing. Every candidate pair is
-verified on the full shingle sets.
+Candidates come from MinHash prefixes. Each of several trees gives a text a key
+from a sequence of minimum hashes, as long as it can be while a pair at the
+wanted similarity still shares a key in some tree with the wanted recall.
+
+Texts that share keys are numbered next to each other and cut into blocks of
+one size. All texts of two blocks that have a key in common are compared with
+each other on their full shingle sets, so no candidate pair is left out and no
+task holds more than two blocks. A block returns one row per linked text, not
+one per pair.
 """
 
 from __future__ import annotations
@@ -25,39 +24,40 @@ from pyspark.sql import types as T
 
 from lodestone.io import materialize
 from lodestone.llm.hashing import BASE, mix, shingle_hashes
+from lodestone.operators.ordering import number_in_order
 
 SHINGLE = 5
 
 
-def prefix_depths(similarity: float, recall: float, trees: int, deepest: int) -> list[int]:
-    """Prefix lengths from ``deepest`` to the first at which a pair is found with ``recall``."""
-    depths = [deepest]
-    while depths[-1] > 1 and 1 - (1 - similarity ** depths[-1]) ** trees < recall:
-        depths.append(depths[-1] - 1)
-    return depths
+#: Texts in one block.
+BLOCK = 256
 
 
-def prefix_keys(shingles: np.ndarray, trees: int, depths: list[int]) -> np.ndarray:
-    """One hash for each tree and prefix length, shape (trees, depths)."""
-    deepest = max(depths)
-    factors = mix(np.arange(1, trees * deepest + 1, dtype=np.uint64)) | np.uint64(1)
-    least = np.full(trees * deepest, 2**64 - 1, dtype=np.uint64)
+def prefix_length(similarity: float, recall: float, trees: int, longest: int) -> int:
+    """The greatest length up to ``longest`` at which a pair shares a prefix with ``recall``, or 1."""
+    lengths = (n for n in range(longest, 1, -1) if 1 - (1 - similarity**n) ** trees >= recall)
+    return next(lengths, 1)
+
+
+def prefix_keys(shingles: np.ndarray, trees: int, length: int) -> np.ndarray:
+    """One hash for each tree."""
+    factors = mix(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.full(trees * length, 2**64 - 1, dtype=np.uint64)
     for i in range(0, len(shingles), 2048):
         least = np.minimum(least, (shingles[i : i + 2048, None] * factors).min(axis=0))
-    least = least.reshape(trees, deepest)
-    key, keys = mix(np.arange(trees, dtype=np.uint64)), {}
-    for depth in range(1, deepest + 1):
-        key = keys[depth] = mix(key * BASE + least[:, depth - 1])
-    return np.stack([keys[d] for d in depths], axis=1)
+    keys = mix(np.arange(trees, dtype=np.uint64))
+    for column in least.reshape(trees, length).T:
+        keys = mix(keys * BASE + column)
+    return keys
 
 
-def _signed(docs: DataFrame, trees: int, depths: list[int]) -> DataFrame:
+def _signed(docs: DataFrame, trees: int, length: int) -> DataFrame:
     """doc_id, ``node`` (digest of the text) and ``keys`` of each text with words; others have a null node."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(text.as_py() or "", SHINGLE) for text in batch.column(2)]
-            keys = [prefix_keys(s, trees, depths).ravel() if len(s) else np.empty(0, np.uint64) for s in found]
+            keys = [prefix_keys(s, trees, length) if len(s) else np.empty(0, np.uint64) for s in found]
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
             nodes = [node if len(s) else None for node, s in zip(batch.column(1).to_pylist(), found)]
@@ -76,16 +76,51 @@ def _node():
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("node")
 
 
-@F.pandas_udf(T.DoubleType())
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two sorted sets of 64-bit hashes, given as bytes."""
-
-    def of(x: bytes, y: bytes) -> float:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return both / (len(x) + len(y) - both)
-
-    return pd.Series([of(x, y) for x, y in zip(a, b)], dtype="float64")
+def common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` has in common with each of ``b``; if both are one list, its diagonal means nothing."""
+    sizes = [len(x) for x in (*a, *b)]
+    values, places = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    owners, split = np.repeat(np.arange(len(sizes)), sizes), sum(sizes[: len(a)])
+    in_a, in_b = (np.bincount(part, minlength=len(values)) for part in (places[:split], places[split:]))
+    # Values of a single text are most of them and add nothing.
+    wanted = in_a > 1 if a is b else (in_a > 0) & (in_b > 0)
+    owners, places = owners[wanted[places]], (np.cumsum(wanted) - 1)[places[wanted[places]]]
+    order = np.argsort(places, kind="stable")
+    owners, places = owners[order], places[order]
+    found, width = np.zeros((len(a), len(b)), dtype=np.float32), 4096
+    for start in range(0, int(wanted.sum()), width):
+        low, high = np.searchsorted(places, [start, start + width])
+        has = np.zeros((len(sizes), width), dtype=np.float32)
+        has[owners[low:high], places[low:high] - start] = 1
+        found += has[: len(a)] @ has[len(a) :].T
+    return found
+
+
+def block_links(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """``node``, ``root`` and ``n_links`` of the texts linked between two blocks, or within one.
+
+    ``rows`` has ``node``, ``block`` and ``shingles``. ``root`` is one text for
+    all that are linked with each other over any path here.
+    """
+    rows = rows.sort_values(["block", "node"])
+    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    n = int((rows["block"] == rows["block"].iloc[0]).sum())
+    a = sets[:n]
+    b = sets[n:] or a
+    both = common_counts(a, b).astype(np.float64)
+    if a is b:
+        np.fill_diagonal(both, 0)
+    alike = both / (np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - both) >= similarity
+    if a is b:
+        linked = alike
+    else:
+        linked = np.zeros((len(sets), len(sets)), dtype=bool)
+        linked[:n, n:], linked[n:, :n] = alike, alike.T
+    root, before = np.arange(len(sets)), None
+    while before is None or (root != before).any():
+        before, root = root, np.minimum(root, np.where(linked, root, len(sets)).min(axis=1))
+    nodes, n_links = rows["node"].to_numpy(), linked.sum(axis=1)
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "n_links": n_links})[n_links > 0]
 
 
 @F.pandas_udf(T.BinaryType())
@@ -134,8 +169,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 def least_nearby(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node at most two links away.
 
-    Texts linked to one hub get one root. Texts of a class may still differ in
-    it, which costs comparisons and loses none; :func:`components` is exact.
+    Linked texts mostly get one root, which is enough to bring them together;
+    :func:`components` is exact.
     """
     a, b = links.columns
     both = links.union(links.select(b, a)).toDF("node", "other")
@@ -158,66 +193,42 @@ def near_duplicates(
     least ``similarity`` are linked, and linked documents are in one class,
     named by its least doc_id. A text of fewer than five words is one shingle.
     ``node`` is a digest of the text, so equal texts share a node, and
-    ``n_links`` counts the verified links from that node to other texts. Texts
+    ``n_links`` counts the links from that node to all other texts. Texts
     without words (null, empty, white space) have no node, no links and a class
     of their own. Rows may repeat; each comes back. ``folder`` is a new folder
     that all executors reach, for intermediate tables.
     """
-    depths = prefix_depths(similarity, recall, trees, deepest)
-    signed = materialize(_signed(docs, trees, depths), f"{folder}/signed")
-    n = len(depths)
-    per_tree = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.slice("keys", t * n + 1, n))
-    rows = signed.where("node is not null").select("node", F.explode(per_tree).alias("keys"))
-    rows = rows.withColumn("shortest", F.get("keys", F.lit(n - 1)))
-    # Prefixes that hold two texts at least, at the shortest length.
-    shared = rows.groupBy("shortest").agg(F.min(F.xxhash64("node")).alias("low"), F.max(F.xxhash64("node")).alias("high"))
-    members = rows.join(shared.where("low != high"), "shortest").select(F.explode("keys").alias("key"), "node").distinct()
+    signed = materialize(_signed(docs, trees, prefix_length(similarity, recall, trees, deepest)), f"{folder}/signed")
+    rows = signed.where("node is not null").select("node", F.explode("keys").alias("key"))
+    # Keys that two texts have at least.
+    shared = rows.groupBy("key").agg(F.min(F.xxhash64("node")).alias("low"), F.max(F.xxhash64("node")).alias("high"))
+    members = rows.join(shared.where("low != high"), "key").select("key", "node").distinct()
     members = materialize(members, f"{folder}/members")
 
     # Texts without candidates and all but one copy of each are left out before rows move.
     candidates = members.select("node").distinct()
     texts = possible_members(docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")), candidates)
     texts = texts.groupBy("node").agg(F.first("text").alias("text")).join(candidates, "node", "left_semi")
-    sets = materialize(texts.select("node", shingle_bytes("text").alias("shingles")), f"{folder}/sets")
 
-    spark = docs.sparkSession
-    links = tested = spark.createDataFrame([], "a binary, b binary")
-    near = spark.createDataFrame([], "node binary, root binary")
-    members = members.withColumn("root", F.col("node"))
-    turn = drawn = 0
-    while True:
-        # More hubs in each round, so that few rounds are needed.
-        seeds = range(drawn, drawn + min(1 << turn, 4))
-        draws = [F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node", "root") for seed in seeds]
-        hubs = members.groupBy("key").agg(F.array(*[F.min(draw) for draw in draws]).alias("hubs"))
-        pairs = (
-            members.join(hubs, "key")
-            .select("node", "root", F.explode("hubs").alias("hub"))
-            .where(F.col("root") != F.col("hub.root"))
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-            .distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        # Stored first: where they are few, Spark then brings them to the sets instead of moving all sets.
-        pairs = materialize(pairs, f"{folder}/pairs-{turn}")
-        a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        compared = pairs.join(a, "a").join(b, "b").select("a", "b", jaccard("of_a", "of_b").alias("similarity"))
-        compared = materialize(compared, f"{folder}/compared-{turn}")
-        found = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        if found.isEmpty():
-            break
-        links, tested = links.union(found), tested.union(pairs)
-        near = materialize(least_nearby(found.union(near)), f"{folder}/near-{turn}")
-        # Prefixes whose texts are all known to be in one class have nothing left to find.
-        members = members.drop("root").join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        name = F.xxhash64("root")
-        mixed = members.groupBy("key").agg(F.min(name).alias("low"), F.max(name).alias("high")).where("low != high")
-        members = materialize(members.join(mixed, "key", "left_semi"), f"{folder}/members-{turn}")
-        turn, drawn = turn + 1, seeds.stop
-
-    classes = components(links, f"{folder}/classes")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    # Candidates stand next to each other, so that few blocks have keys in common.
+    first = members.groupBy("key").agg(F.min("node").alias("first"))
+    near = least_nearby(members.join(first, "key").where("node != first").select("first", "node").distinct())
+    places = number_in_order(near, [F.col("root"), F.col("node")], "place")
+    places = places.select("node", F.floor((F.col("place") - 1) / BLOCK).alias("block"))
+    places = materialize(places, f"{folder}/places")
+    held = materialize(members.join(places, "node").select("key", "block").distinct(), f"{folder}/held")
+    pairs = held.join(held.toDF("key", "other"), "key").where("block <= other").select("block", "other").distinct()
+    pairs = pairs.select(F.col("block").alias("a"), F.col("other").alias("b"))
+    pairs = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    sets = texts.join(places, "node").select("node", "block", shingle_bytes("text").alias("shingles"))
+    sets = materialize(sets, f"{folder}/sets")
+    links = sets.join(pairs, "block").groupBy("a", "b").applyInPandas(
+        lambda rows: block_links(rows, similarity), "node binary, root binary, n_links bigint"
+    )
+    links = materialize(links, f"{folder}/links")
+
+    classes = components(links.where("node != root").toDF("a", "b", "n_links"), f"{folder}/classes")
+    ends = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rows = signed.select("doc_id", "node").join(classes, "node", "left").join(ends, "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     names = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))

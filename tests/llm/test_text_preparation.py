@@ -161,6 +161,30 @@ def test_near_duplicates_match_all_pairs(spark, empty, tmp_path):
     assert near_duplicates.near_duplicates(empty, str(tmp_path / "none")).count() == 0
 
 
+def _related_texts(n: int, n_own: int, seed: int) -> list[list[str]]:
+    """Made-up texts of one common passage of 100 words, each with an end of its own."""
+    r = random.Random(seed)
+    words = lambda k: ["".join(r.choices("abcdefghij", k=8)) for _ in range(k)]
+    passage = words(100)
+    return [passage + words(n_own) for _ in range(n)]
+
+
+def test_a_pair_is_found_among_many_related_texts(spark, tmp_path):
+    texts = _related_texts(1500, 13, seed=9)  # 0.79 alike
+    texts.append(texts[700][:-8] + ["changed"] * 8)  # 0.86 alike
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, str(tmp_path / "found")).collect()}
+    assert {i: r["n_links"] for i, r in found.items() if r["n_links"]} == {700: 1, 1500: 1}
+    assert found[1500]["class_id"] == 700
+
+
+def test_every_link_inside_a_class_is_counted(spark, tmp_path):
+    texts = _related_texts(400, 2, seed=11)  # 0.96 alike
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, str(tmp_path / "found")).collect()
+    assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 399)}
+
+
 @pytest.mark.parametrize("bits", [1 << 15, 1 << 25])
 def test_filter_before_the_join_keeps_every_member(spark, bits):
     rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).cast("binary").alias("node"), "id")
