@@ -187,11 +187,13 @@ def near_duplicates(
     trees: int = 20,
     deepest: int = 8,
 ) -> DataFrame:
-    """One row per document: doc_id, ``node``, ``class_id`` and ``n_links``.
+    """One row per document: doc_id, ``node``, ``root``, ``class_id`` and ``n_links``.
 
     Documents whose sets of five-word shingles have a Jaccard similarity of at
     least ``similarity`` are linked, and linked documents are in one class,
     named by its least doc_id. A text of fewer than five words is one shingle.
+    ``root`` is the node of one text of the class. It tells classes apart where
+    documents have no doc_id or share one.
     ``node`` is a digest of the text, so equal texts share a node, and
     ``n_links`` counts the links from that node to all other texts. Texts
     without words (null, empty, white space) have no node, no links and a class
@@ -235,6 +237,7 @@ def near_duplicates(
     return rows.join(names, "root", "left").select(
         "doc_id",
         "node",
+        "root",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
     )
@@ -243,7 +246,7 @@ def near_duplicates(
 def one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of ``found`` (see :func:`near_duplicates`), and every row without words."""
     first = F.min(F.struct("doc_id", "node")).alias("first")
-    kept = found.where("node is not null").groupBy("class_id").agg(first).select(
+    kept = found.where("node is not null").groupBy("root").agg(first).select(
         F.col("first.doc_id").alias("_kept_id"), F.col("first.node").alias("_kept_node")
     )
     has_words = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")

@@ -185,6 +185,14 @@ def test_every_link_inside_a_class_is_counted(spark, tmp_path):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 399)}
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark, tmp_path):
+    texts = [" ".join(text[100:]) for text in _related_texts(12, 20, seed=12)]
+    rows = [(None if i < 6 else 7, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string")
+    kept = near_duplicates.one_of_each(docs, near_duplicates.near_duplicates(docs, str(tmp_path / "found")))
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("bits", [1 << 15, 1 << 25])
 def test_filter_before_the_join_keeps_every_member(spark, bits):
     rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).cast("binary").alias("node"), "id")
