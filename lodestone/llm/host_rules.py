@@ -25,7 +25,8 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
     - ``n_symbols``: characters of ``#*$%&|<>``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words inside five-word windows that occur more than once;
-    - ``base_failed``: fewer than 10 words, or over a fifth of them repeated.
+    - ``base_failed``: fewer than 10 words, over a fifth of them repeated, or
+      more than one symbol for 10 words.
 
     A null text counts as empty and fails. Existing columns of these names are
     replaced.
@@ -67,7 +68,11 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
         lambda total, w: total + w,
     )
     counted = counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("_found")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = (
+        (F.col("n_words") < 10)
+        | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+        | (10 * F.col("n_symbols") > F.col("n_words"))
+    )
     return counted.withColumn("base_failed", failed)
 
 

@@ -228,6 +228,15 @@ def test_a_bad_host_loses_all_documents(spark):
     assert {r["source"] for r in kept} == {"good"} and len(kept) == 100
 
 
+def test_texts_full_of_symbols_fail_and_count_against_their_host(spark):
+    good = "one two three four five six seven eight nine ten eleven"
+    rows = [(i, good.replace(" ", " # ") if i % 10 else good, "bad") for i in range(50)]
+    rows += [(i, good + " #" if i % 10 else good + " ##", "good") for i in range(50, 150)]
+    counted = host_rules.with_rule_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
+    kept = host_rules.judged(counted).where("kept").collect()
+    assert {r["doc_id"] for r in kept} == {i for i in range(50, 150) if i % 10}
+
+
 def test_winnowing_keeps_the_rightmost_minimum():
     r = random.Random(1)
     for _ in range(200):
