@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from lodestone.llm.hashing import BASE, mix, powers
 
-GRAM, WINDOW = 12, 64
+GRAM, WINDOW = 12, 8
+#: Rows handed back at a time; fingerprints are several times as long as their texts.
+ROWS = 500
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -121,6 +123,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def frame(found: list[tuple], like: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame(found, columns=schema.names).astype({"doc_id": like["doc_id"].dtype})
+
         waiting = None  # id, text and kept hashes of the row before
         for batch in batches:
             found = []
@@ -135,7 +140,10 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                         (before_id, len(before), edited, as_string(*kept), as_string(*new), likeness(kept[0], new[0]), likeness(kept[0], own[0]))
                     )
                 waiting = None if guest else (doc_id, text, own)
-            yield pd.DataFrame(found, columns=schema.names).astype({"doc_id": batch["doc_id"].dtype})
+                if len(found) == ROWS:
+                    yield frame(found, batch)
+                    found = []
+            yield frame(found, batch)
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several ranges for each task even out their sizes.

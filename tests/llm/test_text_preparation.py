@@ -251,6 +251,14 @@ def test_winnowing_keeps_the_rightmost_minimum():
         assert wanted == list(places) and [all_hashes[j] for j in wanted] == list(kept)
 
 
+def test_short_texts_keep_a_hash_of_their_unchanged_half():
+    r = random.Random(4)
+    for n in range(38, 150):
+        text, other = ("".join(r.choices("abcdefgh ", k=n)) for _ in range(2))
+        edited = text[: n - n // 2] + other[: n // 2]
+        assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0
+
+
 def test_edited_texts_take_from_the_next_document(docs, empty):
     found = Counter((r["doc_id"], r["edited"]) for r in winnowing.compare_with_next(docs).collect())
     rows = sorted(((r["doc_id"] is None, r["doc_id"] or 0, (r["text"] or "").encode(), r["text"] or "") for r in docs.collect()))
