@@ -171,7 +171,7 @@ def _related_texts(n: int, n_own: int, seed: int) -> list[list[str]]:
 
 def test_a_pair_is_found_among_many_related_texts(spark, tmp_path):
     texts = _related_texts(1500, 13, seed=9)  # 0.79 alike
-    texts.append(texts[700][:-8] + ["changed"] * 8)  # 0.86 alike
+    texts.append(texts[700][:-8] + _related_texts(1, 8, seed=10)[0][-8:])  # 0.86 alike
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, str(tmp_path / "found")).collect()}
     assert {i: r["n_links"] for i, r in found.items() if r["n_links"]} == {700: 1, 1500: 1}
