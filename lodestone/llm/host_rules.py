@@ -17,7 +17,7 @@ WINDOW = 5
 
 
 def with_rule_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` plus word and rule counts (long) of the whole ``text`` and ``base_failed``.
+    """``docs`` plus word and rule counts (long) of the whole ``text``, ``base_failed`` and ``rules_failed``.
 
     Words are runs of characters other than ASCII white space.
 
@@ -25,14 +25,14 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
     - ``n_symbols``: characters of ``#*$%&|<>``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words inside five-word windows that occur more than once;
-    - ``base_failed``: fewer than 10 words, over a fifth of them repeated, or
-      more than one symbol for 10 words.
+    - ``base_failed``: fewer than 10 words, or over a fifth of them repeated;
+    - ``rules_failed``: that, or more than one symbol for 10 words.
 
-    A null text counts as empty and fails. Existing columns of these names are
-    replaced.
+    A null text counts as empty and fails. Repeated rows each get their counts,
+    and an empty table gives none. Existing columns of these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rules_failed"]
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.drop(*names).withColumns(
         {
@@ -68,12 +68,9 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
         lambda total, w: total + w,
     )
     counted = counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("_found")
-    failed = (
-        (F.col("n_words") < 10)
-        | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-        | (10 * F.col("n_symbols") > F.col("n_words"))
-    )
-    return counted.withColumn("base_failed", failed)
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    too_many_symbols = 10 * F.col("n_symbols") > F.col("n_words")
+    return counted.withColumns({"base_failed": base_failed, "rules_failed": base_failed | too_many_symbols})
 
 
 def host_verdicts(counted: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
@@ -84,7 +81,7 @@ def host_verdicts(counted: DataFrame, host: str = "source", limit: float = 0.5)
     the table of hosts, which are fetched.
     """
     hosts = counted.groupBy(F.col(host).alias("_host")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rules_failed").cast("int")).alias("failed")
     )
     share = F.col("failed") / F.col("n")
     found = hosts.agg(
@@ -104,9 +101,9 @@ def host_verdicts(counted: DataFrame, host: str = "source", limit: float = 0.5)
 def judged(counted: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
     """``counted`` (see :func:`with_rule_counts`) plus ``host_rate`` and ``kept``.
 
-    ``kept`` is false if the document or its host fails. Documents without a
-    host form one host. ``counted`` is read twice; pass a stored table.
+    ``kept`` is false if the document or its host fails the rules. Documents
+    without a host form one host. ``counted`` is read twice; pass a stored table.
     """
     verdicts = host_verdicts(counted, host, limit)
     joined = counted.drop("host_rate", "kept").join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_kept")).drop("_host", "host_kept")
+    return joined.withColumn("kept", ~F.col("rules_failed") & F.col("host_kept")).drop("_host", "host_kept")

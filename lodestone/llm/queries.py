@@ -50,7 +50,7 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     counted = host_rules.with_rule_counts(docs).drop("text")
     counted = materialize(counted, f"{run_dir(spark, 'document_rules')}/counted")
     return host_rules.judged(counted).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "host_rate"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rules_failed", "source", "host_rate"
     )
 
 

@@ -217,7 +217,10 @@ def test_rule_counts_match_plain_python(docs):
     assert len(judged) == docs.count()
     for row in judged:
         assert tuple(row[n] for n in names) == counts(row["text"])
-        assert not (row["kept"] and row["base_failed"])
+        n_words, _, n_symbols, _, n_repeated = counts(row["text"])
+        assert row["base_failed"] == (n_words < 10 or 100 * n_repeated > 20 * n_words)
+        assert row["rules_failed"] == (row["base_failed"] or 10 * n_symbols > n_words)
+        assert not (row["kept"] and row["rules_failed"])
 
 
 def test_a_bad_host_loses_all_documents(spark):
@@ -233,8 +236,9 @@ def test_texts_full_of_symbols_fail_and_count_against_their_host(spark):
     rows = [(i, good.replace(" ", " # ") if i % 10 else good, "bad") for i in range(50)]
     rows += [(i, good + " #" if i % 10 else good + " ##", "good") for i in range(50, 150)]
     counted = host_rules.with_rule_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
-    kept = host_rules.judged(counted).where("kept").collect()
-    assert {r["doc_id"] for r in kept} == {i for i in range(50, 150) if i % 10}
+    judged = host_rules.judged(counted).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {i for i in range(50, 150) if i % 10}
+    assert not any(r["base_failed"] for r in judged)
 
 
 def test_winnowing_keeps_the_rightmost_minimum():
