@@ -32,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_by_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules themselves or with their source."""
     counted = host_rules.with_rule_counts(_carried(docs, "text", "source"))
-    counted = materialize(counted.select("source", "base_failed", "_doc"), f"{run_dir(spark, 'keep_by_rules')}/counted")
+    counted = materialize(counted.select("source", "rules_failed", "_doc"), f"{run_dir(spark, 'keep_by_rules')}/counted")
     return host_rules.judged(counted).where("kept").select("_doc.*")
 
 
