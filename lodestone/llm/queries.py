@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.io import materialize, read_table, run_dir
-from lodestone.llm import host_rules, mixing, near_duplicates, packing, quality, sharding, token_counts, winnowing
+from lodestone.llm import (
+    host_rules,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    resampling,
+    sharding,
+    token_counts,
+    winnowing,
+)
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +108,9 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = near_duplicates.near_duplicates(docs, run_dir(spark, "near_duplicate_documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of the 5% drawn by it."""
+    docs, target = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    return resampling.importance_resample(docs, target, run_dir(spark, "resampled_documents"))
