@@ -20,6 +20,7 @@ from lodestone.llm import (
     quality,
     resampling,
     sharding,
+    simhash,
     token_counts,
     winnowing,
 )
@@ -114,3 +115,9 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likeness of every document to the benchmark texts, and the rank of the 5% drawn by it."""
     docs, target = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
     return resampling.importance_resample(docs, target, run_dir(spark, "resampled_documents"))
+
+
+def near_copy_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the least doc_id it is linked with over near copies."""
+    found = simhash.near_copies(read_table(spark, base_dir, "documents"), run_dir(spark, "near_copy_documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
