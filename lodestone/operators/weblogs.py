@@ -207,3 +207,28 @@ def host_prefix_shards(totals: DataFrame, n: int) -> DataFrame:
     return totals.withColumn("prefix", prefix).withColumn(
         "shard", F.pmod(F.xxhash64(F.col("prefix")), F.lit(n)).cast("int")
     )
+
+
+def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """(host, session_no, started, ended, requests, bytes): visits separated by more than ``gap_seconds`` of silence.
+
+    ``session_no`` counts a host's visits from 1 by time. Lines without a time
+    are left out. Lines of one host and moment are first added up, and visits are
+    found within each day before those that go on over midnight are joined, so
+    no task sorts all lines of a busy host.
+    """
+    gap = F.expr(f"interval {int(gap_seconds)} seconds")
+    totals = lambda *columns: [F.sum(c).cast("bigint").alias(c) for c in columns]
+
+    def numbered(rows: DataFrame, by: list[str], started: str, ended: str) -> DataFrame:
+        before = F.max(ended).over(Window.partitionBy(*by).orderBy(started).rowsBetween(Window.unboundedPreceding, -1))
+        is_new = F.when(before.isNull() | (F.col(started) > before + gap), 1).otherwise(0)
+        marked = rows.withColumn("_new", is_new)
+        return marked.withColumn("session_no", F.sum("_new").over(Window.partitionBy(*by).orderBy(started))).drop("_new")
+
+    moments = log.where("ts is not null").groupBy("host", "ts").agg(F.count(F.lit(1)).alias("requests"), *totals("bytes"))
+    moments = moments.withColumn("_day", F.floor(F.unix_seconds("ts") / 86400))
+    in_day = numbered(moments, ["host", "_day"], "ts", "ts").groupBy("host", "_day", "session_no")
+    visits = in_day.agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), *totals("requests", "bytes"))
+    joined = numbered(visits.drop("session_no"), ["host"], "started", "ended").groupBy("host", "session_no")
+    return joined.agg(F.min("started").alias("started"), F.max("ended").alias("ended"), *totals("requests", "bytes"))

@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import os
 import shlex
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.io import read_table, run_dir, ship_package
+from lodestone.io import materialize, read_table, run_dir, ship_package
 from lodestone.operators import weblogs as W
 from lodestone.sinks.files import write_delimited, write_partitioned
+from lodestone.sinks.snapshots import path_exists
+from lodestone.sources.files import read_numbered_lines
 from lodestone.sources.weblog import (
     ACCESS_LOG_SCHEMA,
     is_access_log_line,
@@ -65,6 +68,12 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return records
 
 
+def weblog_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`weblog_ingest` for a folder of raw log files instead of a line table."""
+    out = run_dir(spark, "weblog_folder_ingest")
+    return ingest_lines(spark, read_numbered_lines(spark, folder, f"{out}/staging"), out)
+
+
 def http_request_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grammar-B requests: host, method, url, status text, size and time."""
     return _requests(spark, base_dir).select(
@@ -183,6 +192,11 @@ def hits_per_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.hits_per_file_name(_requests(spark, base_dir))
 
 
+def weblog_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each host's visits, separated by more than 30 minutes of silence, with their length and traffic."""
+    return W.sessions(_log(spark, base_dir))
+
+
 LINE_BYTES_SCRIPT = os.path.join(os.path.dirname(os.path.dirname(__file__)), "scripts", "log_line_bytes.py")
 
 
@@ -328,6 +342,15 @@ WITH r AS (SELECT regexp_extract(regexp_extract(url, '[^/]*$', 0), '^[^?#]*', 0)
 SELECT file_name, count(*) AS hits, count(DISTINCT url) AS n_urls FROM r GROUP BY file_name
 """
 
+SESSIONS_SQL = f"""
+WITH log AS (SELECT * FROM ({ACCESS_LOG_SQL}) WHERE ts IS NOT NULL),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE, true) AS is_new FROM log),
+numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY host ORDER BY ts) AS session_no FROM marked)
+SELECT host, CAST(session_no AS BIGINT) AS session_no, min(ts) AS started, max(ts) AS ended, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY host, session_no
+"""
+
 _GRAMMAR_A_PREFIX_SQL_PATTERN = (
     "(?s)^(" + _NS + "+) (" + _NS + "+) (" + _NS + "+) "
     "\\[([A-Za-z0-9_:/]+[ \\t\\n\\x0B\\f\\r][+-][0-9]{4})\\] "
@@ -370,17 +393,28 @@ def hourly_hits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Add the lines that ``root``/records and ``root``/quarantine do not hold yet.
 
-    A line is known by its file and byte offset, so a file that has grown adds
-    its new lines, and a rerun after an interruption adds what is missing.
+    A line is known by its file and byte offset. ``root``/files records, for every
+    file of a run, how many lines it had, the highest offset and a checksum of all
+    offsets. Files that are as recorded are skipped; only of new ones and of those
+    that have grown are lines compared with the stored ones. The record is written
+    last, so a run after an interruption adds what is missing.
     """
-    from lodestone.sinks.snapshots import path_exists
-
     key = ["file_name", "byte_offset"]
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max("byte_offset").alias("last_offset"),
+        F.bit_xor(F.xxhash64("byte_offset")).alias("offsets"),
+    )
+    if path_exists(spark, f"{root}/files"):
+        files = files.join(spark.read.parquet(f"{root}/files"), files.columns, "left_anti")
+        files = materialize(files, f"{root}/changed/{uuid.uuid4().hex}")
+        lines = lines.join(files.select("file_name"), "file_name", "left_semi")
     for rows, name in zip(split_access_log(lines), ("records", "quarantine")):
         if path_exists(spark, f"{root}/{name}"):
             stored = spark.read.schema(rows.schema).parquet(f"{root}/{name}").select(*key)
             rows = rows.join(stored, key, "left_anti")
         rows.write.mode("append").parquet(f"{root}/{name}")
+    files.write.mode("append").parquet(f"{root}/files")
     return read_loaded(spark, root)
 
 

@@ -34,7 +34,7 @@ _REVIEW = (
 
 def block_value(block: Column, key: str) -> Column:
     """Trimmed value of the first ``key:`` line of the block (key trimmed), null if absent."""
-    pattern = f"(?m)^[ \\t]*{key}[ \\t]*:([^\\n]*)"
+    pattern = f"(?md)^[ \\t]*{key}[ \\t]*:([^\\n]*)"
     value = F.regexp_replace(F.regexp_extract(block, pattern, 1), _BLANKS, "")
     return F.when(block.rlike(pattern), value)
 
@@ -45,7 +45,7 @@ def parse_products(blocks: DataFrame, block_col: str = "block") -> DataFrame:
     rank_text = block_value(block, "salesrank")
     similar_tokens = F.split(F.coalesce(block_value(block, "similar"), F.lit("")), "[ \\t]+", -1)
     similar = F.filter(F.slice(similar_tokens, 2, 1 << 30), lambda s: s != "")
-    after_reviews = F.regexp_extract(block, "(?ms)^[ \\t]*reviews[ \\t]*:[^\\n]*\\n(.*)", 1)
+    after_reviews = F.regexp_extract(block, "(?msd)^[ \\t]*reviews[ \\t]*:[^\\n]*\\n(.*)", 1)
 
     def field(i: int) -> Column:
         return F.regexp_extract_all(after_reviews, F.lit(_REVIEW), i)

@@ -11,7 +11,8 @@ from lodestone.functions.time import wall_clock
 from lodestone.operators import weblogs as W
 from lodestone.plans import weblogs
 from lodestone.sources.bids import parse_bids
-from lodestone.sources.mail import header_block, header_value
+from lodestone.sources.mail import header_block, header_value, parse_mbox
+from lodestone.sources.products import parse_products
 from lodestone.sources.weblog import is_access_log_line, parse_access_log
 
 LINE = '10.0.0.1 - - [08/Mar/2026:02:30:00 +0000] "GET /a b"c HTTP/1.1" 200 {}'
@@ -73,3 +74,13 @@ def test_mail_without_an_empty_line(spark):
     raw = "From a@b Mon\nSubject: hello\n" + "more text\n" * 50_000
     row = spark.createDataFrame([(raw,)], "raw string").select(header_value(header_block(F.col("raw")), "Subject")).first()
     assert row[0] == "hello"
+
+
+def test_only_a_line_feed_starts_a_line_of_headers(spark):
+    for mark in ("\r", "\u0085", "\u2028"):
+        raw = f"From a@b Mon\nSubject: one?{mark}From: fake\nFrom: real\n\nbody"
+        mail = parse_mbox(spark.createDataFrame([("a", 0, raw)], "archive string, byte_offset long, raw string")).first()
+        assert (mail["sender"], mail["subject"]) == ("real", f"one?{mark}From: fake")
+        block = f"Id: 1\nASIN: x\ntitle: a{mark}salesrank: 7{mark}reviews: none\nsalesrank: 500"
+        product = parse_products(spark.createDataFrame([(block,)], "block string")).first()
+        assert (product["salesrank"], product["title"]) == (500, f"a{mark}salesrank: 7{mark}reviews: none")
