@@ -1,141 +1,100 @@
-"""Bottom-up clustering of customers by medoid distance, and cutting the result.
-
-Distances among the customers (pairs sharing an item) are computed once.
-Each round then takes the distances between current medoids, links every
-cluster to its nearest neighbour under one total order on edges, and merges
-each connected component of that nearest-neighbour forest (found by pointer
-jumping), so the number of clusters at least halves per round. Merged
-clusters get a new medoid. Rounds stop when no two medoids share an item or
-after ``max_rounds``; the result is a forest. Each round's tables are written
-to the shared work folder, which keeps plans small and survives executor loss.
+"""Bottom-up clustering of a customer sample by medoid distance.
+
+Merging goes one pair at a time, each choice depending on the one before, so it
+runs in one task over the distances among the sampled customers. Their number is
+bounded (:data:`MOST`), whatever the number of all customers; these are then
+assigned to the medoids in parallel.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.io import materialize, run_dir, work_root
-from lodestone.operators.retail import cluster_medoids, customer_distances
+from lodestone.operators.retail import customer_distances
+
+#: Customers that can be merged at once. Their distances take 8 bytes a pair.
+MOST = 4000
 
 
-def agglomerate(purchases: DataFrame, customers: DataFrame, max_rounds: int = 30) -> DataFrame:
-    """(customer_id, path, node_id, medoid_id) after bottom-up merging of ``customers``.
+def merge_tree(near: np.ndarray) -> tuple[list[tuple[int, int] | None], list[int], list[int]]:
+    """Merge the two nearest clusters until no two medoids have a distance.
 
-    ``path`` lists the internal nodes above the customer from the lowest to
-    the root; ``node_id`` is the customer's root and ``medoid_id`` its medoid.
+    ``near`` holds the distances in tenths, with 0 on the diagonal and -1 where
+    two customers share nothing. Returns the children of each node (None for the
+    customers, which come first), each node's medoid and the roots. A medoid has
+    the least total distance to its cluster, counting 50 where nothing is shared.
+    Among equal distances the smaller clusters merge first, which keeps trees flat.
     """
-    spark = purchases.sparkSession
-    work_root(spark)
-    scratch = run_dir(spark, "agglomerate")
-    # The sample's purchases are small and read every round: materialise them once.
-    own = materialize(
-        purchases.join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", "item_id", "rating"),
-        f"{scratch}/own",
-    )
-    # Distances among the sample (pairs sharing an item), computed once; each
-    # round only filters them to the current medoids.
-    dist = materialize(customer_distances(own), f"{scratch}/dist")
-    state = materialize(
-        customers.select(
-            "customer_id",
-            F.array().cast("array<string>").alias("path"),
-            F.col("customer_id").alias("node_id"),
-            F.col("customer_id").alias("medoid_id"),
-        ),
-        f"{scratch}/state0",
-    )
-    for rnd in range(1, max_rounds + 1):
-        medoids = state.select("node_id", "medoid_id").distinct()
-        current = medoids.select("medoid_id")
-        d = dist.join(current.withColumnRenamed("medoid_id", "a"), "a", "left_semi").join(
-            current.withColumnRenamed("medoid_id", "b"), "b", "left_semi"
-        )
-        both = d.select(F.col("a").alias("x"), F.col("b").alias("y"), "distance").unionByName(
-            d.select(F.col("b").alias("x"), F.col("a").alias("y"), "distance")
-        )
-        # One total order on edges: distance, then a hash of the pair (which
-        # spreads the many ties at the 0.5 floor), then the ids.
-        lo, hi = F.least("x", "y"), F.greatest("x", "y")
-        edge = F.struct("distance", F.xxhash64(lo, hi).alias("h"), lo.alias("lo"), hi.alias("hi"), "y")
-        nearest = materialize(
-            both.groupBy("x").agg(F.min(edge).alias("_n")).select("x", F.col("_n.y").alias("y")), f"{scratch}/nearest{rnd}"
-        )
-        if nearest.limit(1).count() == 0:
-            break
-        roots = _components(nearest, f"{scratch}/ptr{rnd}")
-        pairs = roots.select(F.concat(F.lit(f"r{rnd}:"), F.col("root")).alias("new_node"), F.col("x").alias("medoid_id"))
-        merged = state.join(pairs, "medoid_id", "left")
-        moved = merged.select(
-            "customer_id",
-            F.when(F.col("new_node").isNotNull(), F.concat("path", F.array("new_node"))).otherwise(F.col("path")).alias("path"),
-            F.coalesce(F.col("new_node"), F.col("node_id")).alias("node_id"),
-            "medoid_id",
-        )
-        fresh_members = moved.filter(F.col("node_id").startswith(f"r{rnd}:")).select(
-            "customer_id", F.col("node_id").alias("cluster_id")
-        )
-        new_medoids = cluster_medoids(dist, fresh_members)
-        state = materialize(
-            moved.join(new_medoids.select(F.col("cluster_id").alias("node_id"), F.col("medoid_id").alias("_m")), "node_id", "left")
-            .select("customer_id", "path", "node_id", F.coalesce("_m", "medoid_id").alias("medoid_id")),
-            f"{scratch}/state{rnd}",
-        )
-    return state
+    n = len(near)
+    never = np.iinfo(np.int64).max
+    total = np.where(near < 0, 50, near).astype(np.int64)
+    sizes, medoids, nodes = np.ones(n, dtype=np.int64), np.arange(n), np.arange(n)
+    members = [np.array([i]) for i in range(n)]
+    children, medoid_of = [None] * n, list(range(n))
+    active = np.ones(n, dtype=bool)
 
+    def keys(i: int) -> np.ndarray:
+        found = near[medoids[i], medoids].astype(np.int64)
+        key = np.where((found < 0) | ~active, never, found * (2 * n + 1) + sizes + sizes[i])
+        key[i] = never
+        return key
 
-def _components(nearest: DataFrame, scratch: str, max_steps: int = 64) -> DataFrame:
-    """(x, root) for every node of the nearest-neighbour graph ``nearest`` (x, y).
+    order = np.array([keys(i) for i in range(n)]).reshape(n, n)
+    while n and order.min() < never:
+        i, j = sorted(divmod(int(order.argmin()), n))
+        members[i] = np.sort(np.concatenate([members[i], members[j]]))
+        medoids[i] = members[i][total[np.ix_(members[i], members[i])].sum(axis=1).argmin()]
+        children.append((int(nodes[i]), int(nodes[j])))
+        medoid_of.append(int(medoids[i]))
+        nodes[i], sizes[i], active[j] = len(children) - 1, len(members[i]), False
+        order[j, :] = order[:, j] = never
+        order[i, :] = order[:, i] = keys(i)
+    return children, medoid_of, [int(node) for node in nodes[active]]
 
-    With one total order on edges the graph is a forest whose trees end in a
-    mutual pair; the pair's lower id is the root. Pointer jumping halves the
-    remaining path length each step, so it needs about log2(depth) joins.
-    """
-    back = nearest.select(F.col("y").alias("x"), F.col("x").alias("_yx"))
-    is_root = nearest.join(back, "x", "left").filter((F.col("_yx") == F.col("y")) & (F.col("x") < F.col("y")))
-    ptr = materialize(
-        nearest.join(is_root.select("x", F.lit(True).alias("_root")), "x", "left").select(
-            "x", F.when(F.col("_root"), F.col("x")).otherwise(F.col("y")).alias("p")
-        ),
-        f"{scratch}/0",
-    )
-    for step in range(1, max_steps + 1):
-        hop = materialize(
-            ptr.alias("a")
-            .join(ptr.alias("b"), F.col("a.p") == F.col("b.x"), "left")
-            .select(
-                F.col("a.x").alias("x"),
-                F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
-                (F.col("b.p") != F.col("a.p")).alias("_moved"),
-            ),
-            f"{scratch}/{step}",
-        )
-        ptr = hop.select("x", "p")
-        if hop.filter(F.col("_moved")).limit(1).count() == 0:
-            break
-    # Roots point to themselves; their partners point to them.
-    return ptr.select("x", F.col("p").alias("root"))
+
+def cut(children: list[tuple[int, int] | None], roots: list[int], depth: int) -> dict[int, list[int]]:
+    """Customers of each node ``depth`` merges below its root, or of a customer that hangs higher."""
+    level, done = roots, []
+    for _ in range(depth):
+        done += [node for node in level if children[node] is None]
+        level = [child for node in level if children[node] for child in children[node]]
+    found = {}
+    for top in done + level:
+        found[top], left = [], [top]
+        while left:
+            node = left.pop()
+            if children[node] is None:
+                found[top].append(node)
+            else:
+                left += children[node]
+    return found
 
 
-def cut_forest(state: DataFrame, depth: int = 7) -> DataFrame:
-    """(customer_id, cluster_id): flat clusters of at most 2**depth per root.
+def flat_clusters(purchases: DataFrame, customers: DataFrame, depth: int = 7) -> DataFrame:
+    """(customer_id, cluster_id, medoid_id) of ``customers``, merged bottom-up and cut at ``depth`` below the roots.
 
-    A binary tree cut at ``depth`` yields at most 2**depth clusters per root;
-    rounds here merge several clusters at once, so the cut takes, per root,
-    the deepest level whose nodes number at most 2**depth. A customer whose
-    path ends above that level is its own cluster.
+    ``cluster_id`` is the lowest customer_id of a cluster. Customers that share no
+    item with any medoid stay alone. More than :data:`MOST` customers are refused.
     """
-    limit = 2**depth
-    root_first = F.concat(F.reverse(F.col("path")), F.array("customer_id"))
-    longest = state.agg(F.max(F.size("path")).alias("m")).first()["m"] or 0
-    # Every customer needs a label at every level up to the longest path.
-    levels = state.select("customer_id", root_first.alias("_rf"), F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lvl"))
-    labelled = levels.select(
-        "customer_id",
-        F.get("_rf", 0).alias("root"),
-        "lvl",
-        F.when(F.size("_rf") > F.col("lvl"), F.get("_rf", F.col("lvl"))).otherwise(F.col("customer_id")).alias("label"),
-    )
-    counts = labelled.groupBy("root", "lvl").agg(F.countDistinct("label").alias("n"))
-    chosen = counts.filter(F.col("n") <= limit).groupBy("root").agg(F.max("lvl").alias("lvl"))
-    return labelled.join(chosen, ["root", "lvl"]).select("customer_id", F.col("label").alias("cluster_id"))
+    own = purchases.join(customers.select("customer_id"), "customer_id", "left_semi")
+    itself = customers.select(F.col("customer_id").alias("a"), F.col("customer_id").alias("b"), F.lit(0.0).alias("distance"))
+    pairs = customer_distances(own).select("a", "b", "distance").unionByName(itself)
+
+    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.sort(rows.loc[rows["a"] == rows["b"], "a"].unique())
+        if len(ids) > MOST:
+            raise ValueError(f"{len(ids)} customers are too many to merge at once; sample at most {MOST}")
+        a, b = np.searchsorted(ids, rows["a"]), np.searchsorted(ids, rows["b"])
+        near = np.full((len(ids), len(ids)), -1, dtype=np.int32)
+        near[a, b] = near[b, a] = np.rint(10 * rows["distance"])
+        children, medoid_of, roots = merge_tree(near)
+        found = cut(children, roots, depth)
+        return pd.DataFrame(
+            [(ids[i], ids[min(group)], ids[medoid_of[top]]) for top, group in found.items() for i in group],
+            columns=["customer_id", "cluster_id", "medoid_id"],
+        )
+
+    return pairs.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(cluster, "customer_id string, cluster_id string, medoid_id string")

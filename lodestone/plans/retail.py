@@ -7,10 +7,10 @@ frequent customers' distinct reviewed items with their highest rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.io import read_table, run_dir
+from lodestone.io import materialize, read_table, run_dir
 from lodestone.operators import hierarchy as H
 from lodestone.operators import retail as R
 from lodestone.operators.similarity import similar_sets
@@ -62,17 +62,26 @@ def customer_hierarchy(spark: SparkSession, base_dir: str, depth: int = 7) -> Da
     Returns (customer_id, cluster_id, medoid_id) with the medoid of each flat
     cluster; memberships are also written as a table.
     """
-    bought = purchases(spark, base_dir)
-    sample = R.sample_customers(bought, 1000, "0")
-    state = H.agglomerate(bought, sample)
-    flat = H.cut_forest(state, depth)
-    medoids = R.cluster_medoids(
-        R.customer_distances(bought.join(sample, "customer_id", "left_semi")), flat
-    ).select("cluster_id", "medoid_id")
-    result = flat.join(medoids, "cluster_id").select("customer_id", "cluster_id", "medoid_id")
     out = run_dir(spark, "customer_hierarchy")
-    result.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    bought = materialize(purchases(spark, base_dir), f"{out}/purchases")
+    return materialize(H.flat_clusters(bought, R.sample_customers(bought, 1000, "0"), depth), f"{out}/clusters")
+
+
+def hierarchy_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten items for every frequent customer, from the customers nearest to the same medoid of the hierarchy.
+
+    Returns (customer_id, medoid_id, items); medoids, memberships and
+    recommendations are also written as tables.
+    """
+    out = run_dir(spark, "hierarchy_recommendations")
+    medoids = customer_hierarchy(spark, base_dir).select("medoid_id").distinct()
+    # At most one row for each sampled customer.
+    by_id = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("medoid_id"))
+    medoids = materialize(medoids.select("medoid_id", (by_id - 1).alias("cluster_id")), f"{out}/medoids")
+    found = recommend_from_blocks(spark, read_table(spark, base_dir, "product_blocks"), medoids, out)
+    lists = found.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("pos", "item_id")))["item_id"].alias("items"))
+    members = spark.read.parquet(f"{out}/members").join(medoids, "cluster_id").join(lists, "customer_id", "left")
+    return members.select("customer_id", "medoid_id", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def recommend_from_blocks(spark: SparkSession, blocks: DataFrame, medoids: DataFrame, out: str, n: int = 10, k: int = 1000) -> DataFrame:

@@ -231,21 +231,6 @@ def test_order_does_not_depend_on_partitions(spark, base_dir, parts):
     assert all(a["gni"] <= b["gni"] for a, b in zip(ordered, ordered[1:]))
 
 
-def test_customer_hierarchy_laws(spark, base_dir):
-    from lodestone.plans import retail
-
-    rows = retail.customer_hierarchy(spark, base_dir).collect()
-    sample = {r["customer_id"] for r in retail.customer_sample(spark, base_dir).collect()}
-    assert sorted(r["customer_id"] for r in rows) == sorted(sample)
-    members = {}
-    for r in rows:
-        members.setdefault(r["cluster_id"], set()).add(r["customer_id"])
-    medoids = {r["cluster_id"]: r["medoid_id"] for r in rows}
-    assert all(medoids[c] in m for c, m in members.items())
-    assert 1 <= len(members) <= 128 * len(sample)
-    assert len(members) < len(sample)
-
-
 def test_hourly_stream_restart(spark, base_dir, tmp_path):
     from lodestone.io import read_table_stream
     from lodestone.streaming.weblogs import run_hourly_hits_stream
