@@ -1,8 +1,12 @@
 """Find all texts that share most of their five-word shingles.
 
-Candidates come from MinHash prefixes. Each of several trees gives a text a key
-from a sequence of minimum hashes, as long as it can be while a pair at the
-wanted similarity still shares a key in some tree with the wanted recall.
+Candidates come from forests of MinHash prefixes. Each tree orders the texts by a
+sequence of minimum hashes, and texts with a common prefix are candidates. The
+prefix is shortened only until a pair at the wanted similarity shares one in some
+tree with the wanted recall. Where very many texts have a prefix in common, most
+of them share a passage but are not alike; they go on to a forest of more trees,
+which allows longer prefixes at the same recall. What is still together in the
+last one is compared as it is.
 
 Texts that share keys are numbered next to each other and cut into blocks of
 one size. All texts of two blocks that have a key in common are compared with
@@ -31,20 +35,25 @@ SHINGLE = 5
 
 #: Texts in one block.
 BLOCK = 256
+#: Trees and longest prefixes of the forests, and how many texts may share a prefix before they go on to the next.
+FORESTS, CROWD = ((20, 8), (60, 16), (240, 32)), 256
 
 
 def prefix_length(similarity: float, recall: float, trees: int, longest: int) -> int:
-    """The greatest length up to ``longest`` at which a pair shares a prefix with ``recall``, or 1."""
-    lengths = (n for n in range(longest, 1, -1) if 1 - (1 - similarity**n) ** trees >= recall)
-    return next(lengths, 1)
+    """Shorten prefixes from ``longest`` until a pair shares one with ``recall``."""
+    for length in range(longest, 0, -1):
+        if 1 - (1 - similarity**length) ** trees >= recall:
+            return length
+    raise ValueError(f"{trees} trees can't find pairs at similarity {similarity} with recall {recall}")
 
 
 def prefix_keys(shingles: np.ndarray, trees: int, length: int) -> np.ndarray:
     """One hash for each tree."""
     factors = mix(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
     least = np.full(trees * length, 2**64 - 1, dtype=np.uint64)
-    for i in range(0, len(shingles), 2048):
-        least = np.minimum(least, (shingles[i : i + 2048, None] * factors).min(axis=0))
+    step = max(1, (1 << 18) // len(factors))
+    for i in range(0, len(shingles), step):
+        least = np.minimum(least, (shingles[i : i + step, None] * factors).min(axis=0))
     keys = mix(np.arange(trees, dtype=np.uint64))
     for column in least.reshape(trees, length).T:
         keys = mix(keys * BASE + column)
@@ -179,14 +188,39 @@ def least_nearby(links: DataFrame) -> DataFrame:
     return both.join(least, "other").groupBy("node").agg(F.min("root").alias("root"))
 
 
-def near_duplicates(
-    docs: DataFrame,
-    folder: str,
-    similarity: float = 0.8,
-    recall: float = 0.999,
-    trees: int = 20,
-    deepest: int = 8,
-) -> DataFrame:
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of ``nodes``; other texts and all but one copy of each are left out before rows move."""
+    texts = possible_members(docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")), nodes)
+    return texts.groupBy("node").agg(F.first("text").alias("text")).join(nodes, "node", "left_semi")
+
+
+def _sharing(signed: DataFrame) -> DataFrame:
+    """``key`` and ``node`` of all prefixes that two texts have at least."""
+    rows = signed.where("node is not null").select("node", F.explode("keys").alias("key"))
+    shared = rows.groupBy("key").agg(F.min(F.xxhash64("node")).alias("low"), F.max(F.xxhash64("node")).alias("high"))
+    return rows.join(shared.where("low != high"), "key").select("key", "node").distinct()
+
+
+def prefix_members(docs: DataFrame, signed: DataFrame, folder: str, similarity: float, recall: float) -> DataFrame:
+    """``key`` and ``node`` of candidates over all forests; ``signed`` has the prefixes of the first."""
+    found = None
+    for i in range(len(FORESTS)):
+        members = materialize(_sharing(signed), f"{folder}/{i}/members")
+        crowded = members.groupBy("key").count().where(F.col("count") > CROWD).select("key")
+        crowded = materialize(crowded, f"{folder}/{i}/crowded")
+        is_last = i + 1 == len(FORESTS) or crowded.isEmpty()
+        kept = members if is_last else members.join(crowded, "key", "left_anti")
+        found = kept if found is None else found.union(kept)
+        if is_last:
+            return materialize(found, f"{folder}/members") if i else found
+        # Both texts of a pair that met only here go on.
+        nodes = materialize(members.join(crowded, "key", "left_semi").select("node").distinct(), f"{folder}/{i}/nodes")
+        texts = _texts_of(docs, nodes).withColumn("doc_id", F.lit(0))
+        trees, longest = FORESTS[i + 1]
+        signed = materialize(_signed(texts, trees, prefix_length(similarity, recall, trees, longest)), f"{folder}/{i + 1}/signed")
+
+
+def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One row per document: doc_id, ``node``, ``root``, ``class_id`` and ``n_links``.
 
     Documents whose sets of five-word shingles have a Jaccard similarity of at
@@ -200,17 +234,10 @@ def near_duplicates(
     of their own. Rows may repeat; each comes back. ``folder`` is a new folder
     that all executors reach, for intermediate tables.
     """
-    signed = materialize(_signed(docs, trees, prefix_length(similarity, recall, trees, deepest)), f"{folder}/signed")
-    rows = signed.where("node is not null").select("node", F.explode("keys").alias("key"))
-    # Keys that two texts have at least.
-    shared = rows.groupBy("key").agg(F.min(F.xxhash64("node")).alias("low"), F.max(F.xxhash64("node")).alias("high"))
-    members = rows.join(shared.where("low != high"), "key").select("key", "node").distinct()
-    members = materialize(members, f"{folder}/members")
-
-    # Texts without candidates and all but one copy of each are left out before rows move.
-    candidates = members.select("node").distinct()
-    texts = possible_members(docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")), candidates)
-    texts = texts.groupBy("node").agg(F.first("text").alias("text")).join(candidates, "node", "left_semi")
+    trees, longest = FORESTS[0]
+    signed = materialize(_signed(docs, trees, prefix_length(similarity, recall, trees, longest)), f"{folder}/signed")
+    members = prefix_members(docs, signed, f"{folder}/forests", similarity, recall)
+    texts = _texts_of(docs, members.select("node").distinct())
 
     # Candidates stand next to each other, so that few blocks have keys in common.
     first = members.groupBy("key").agg(F.min("node").alias("first"))

@@ -185,6 +185,18 @@ def test_every_link_inside_a_class_is_counted(spark, tmp_path):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 399)}
 
 
+def test_crowded_prefixes_go_on_to_longer_ones(spark, tmp_path):
+    """Pairs that are alike are found among many texts that only share a passage."""
+    texts = _related_texts(1200, 80, seed=13)  # 0.37 alike
+    r = random.Random(14)
+    for text in r.sample(texts, 200):
+        texts.append(text[:-10] + ["".join(r.choices("klmn", k=8)) for _ in range(10)])  # 0.89 alike
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, str(tmp_path / "found")).collect()
+    assert sum(row["n_links"] == 1 for row in found if row["doc_id"] >= 1200) >= 198
+    assert sum(row["n_links"] for row in found) <= 400
+
+
 def test_unlike_texts_stay_whatever_their_ids(spark, tmp_path):
     texts = [" ".join(text[100:]) for text in _related_texts(12, 20, seed=12)]
     rows = [(None if i < 6 else 7, text) for i, text in enumerate(texts)]
