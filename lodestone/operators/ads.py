@@ -55,24 +55,25 @@ def keyword_bidders(bids: DataFrame) -> DataFrame:
 
 
 def packed_bids(bids: DataFrame) -> DataFrame:
-    """(keyword, bids array) with each keyword's bids in a fixed order."""
-    return bids.where("keyword is not null").groupBy("keyword").agg(
-        F.array_sort(F.collect_list(F.struct("client_id", "bid_pos", "budget", "bid", "click_rate"))).alias("bids")
-    )
+    """(keyword, bids array) with each keyword's bids in a fixed order.
+
+    ``bids`` may say what is ``remaining`` of a budget; where it does not, the whole budget is.
+    """
+    left = F.coalesce("remaining", "budget") if "remaining" in bids.columns else F.col("budget")
+    bid = F.struct("client_id", "bid_pos", "budget", "bid", "click_rate", left.alias("remaining"))
+    return bids.where("keyword is not null").groupBy("keyword").agg(F.array_sort(F.collect_list(bid)).alias("bids"))
 
 
 class KeywordBudgets:
     """Remaining budgets of one keyword's bids and the rule that serves a search.
 
-    ``bids`` is a value of :func:`packed_bids` inside a pandas function;
-    ``remaining`` maps (client_id, bid_pos) to what is left of a budget. A bid
-    that is not in it has its whole budget.
+    ``bids`` is a value of :func:`packed_bids` inside a pandas function.
     """
 
-    def __init__(self, bids, remaining: dict[tuple[str, int], float] | None = None):
+    def __init__(self, bids):
         rows = pd.DataFrame(
             [b.asDict() if hasattr(b, "asDict") else dict(b) for b in bids],
-            columns=["client_id", "bid_pos", "budget", "bid", "click_rate"],
+            columns=["client_id", "bid_pos", "budget", "bid", "click_rate", "remaining"],
         )
         # Sorted by (client_id, bid_pos) descending, so the first of equal
         # scores is the greatest key.
@@ -82,10 +83,7 @@ class KeywordBudgets:
         self.budget = rows["budget"].to_numpy(dtype=np.float64)
         self.bid = rows["bid"].to_numpy(dtype=np.float64)
         self.rate = rows["click_rate"].to_numpy(dtype=np.float64)
-        left = remaining or {}
-        self.remaining = np.array(
-            [left.get((c, int(p)), whole) for c, p, whole in zip(self.client, self.pos, self.budget)], dtype=np.float64
-        )
+        self.remaining = rows["remaining"].to_numpy(dtype=np.float64, copy=True)
 
     def serve(self) -> tuple[str, int, float, float] | None:
         """Charge the winning bid of one search; None when no bid is eligible."""
@@ -129,8 +127,9 @@ def allocate(searches: DataFrame, bids: DataFrame) -> DataFrame:
     """One row per distinct search: the winning bid, its price and the winner's remaining budget.
 
     ``searches`` has search_id, ts, keyword (repeated rows count once);
-    ``bids`` has client_id, bid_pos, keyword, budget, bid, click_rate.
-    A null keyword matches nothing.
+    ``bids`` has client_id, bid_pos, keyword, budget, bid, click_rate and, where
+    searches were served before, what is ``remaining`` of the budget. A null
+    keyword matches nothing.
     """
     spark = searches.sparkSession
     ship_package(spark)

@@ -14,7 +14,7 @@ from lodestone.operators import ads as A
 from lodestone.operators.retail import keyword_click_rates as click_rates_of
 from lodestone.plans.retail import KEYWORD_CLICK_RATES_SQL, products
 from lodestone.sources.bids import parse_bids
-from lodestone.streaming.ads import run_allocation_stream
+from lodestone.streaming.ads import read_served, run_allocation_stream
 
 SEARCH_SCHEMA = T.StructType(
     [
@@ -53,13 +53,13 @@ def ad_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ad_allocation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Searches served from a stream with budgets kept in checkpointed state."""
+    """Searches served from a stream, with budgets kept between batches and restarts."""
     out = run_dir(spark, "ad_allocation_stream")
     searches = read_table_stream(spark, base_dir, "search_events", SEARCH_SCHEMA)
     # Stored once: every batch of the stream reads the bids again.
     bids = materialize(_bids(spark, base_dir), f"{out}/bids")
     run_allocation_stream(searches, bids, f"{out}/served", f"{out}/checkpoint")
-    return spark.read.schema(A.ALLOCATION_SCHEMA).parquet(f"{out}/served")
+    return read_served(spark, f"{out}/served")
 
 
 # --- DuckDB statements of the same results ------------------------------------------------

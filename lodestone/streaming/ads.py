@@ -1,74 +1,72 @@
-"""Ad allocation over a stream of searches, budgets kept in checkpointed state.
-
-Searches are de-duplicated by search_id across the whole stream, joined to
-their keyword's packed bids (a static table), grouped by keyword and served
-by :class:`lodestone.operators.ads.KeywordBudgets` inside
-``applyInPandasWithState``. The state of a keyword is its bids' remaining
-budgets by client and position, so a restart from the checkpoint neither
-re-serves a search nor charges a bid twice, also when bids were added since. The file sink writes each served search exactly once.
+"""Ad allocation over a stream of searches, with budgets that outlive a restart.
+
+Searches are de-duplicated by search_id across the whole stream. Each batch is
+served by :func:`lodestone.operators.ads.allocate` with what earlier batches
+left of the budgets, so a keyword's searches are spread over tasks here too.
+
+A batch writes its served searches to a folder of its own, then the budgets
+left after it to a table numbered like the batch. A batch that is run again
+after a failure starts from the budgets of the batch before it and replaces its
+own folders: no search is served twice and no bid charged twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from lodestone.io import ship_package
-from lodestone.operators.ads import ALLOCATION_SCHEMA, KeywordBudgets, packed_bids
-
-STATE_SCHEMA = "client_id array<string>, bid_pos array<int>, remaining array<double>"
-
-
-def _serve_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    keyword = key[0]
-    pdf = pd.concat(list(batches)).sort_values(["ts", "search_id"], kind="stable")
-    bid_list = pdf["bids"].iloc[0]
-    budgets = None
-    if bid_list is not None and len(bid_list):
-        clients, positions, left = state.get if state.exists else ((), (), ())
-        budgets = KeywordBudgets(bid_list, dict(zip(zip(clients, positions), left)))
-    out = {name: [] for name in ALLOCATION_SCHEMA.fieldNames()}
-    for sid in pdf["search_id"].to_numpy():
-        won = budgets.serve() if budgets is not None else None
-        out["search_id"].append(int(sid))
-        out["keyword"].append(keyword)
-        out["client_id"].append(won[0] if won else None)
-        out["bid_pos"].append(won[1] if won else None)
-        out["price"].append(won[2] if won else None)
-        out["remaining"].append(won[3] if won else None)
-    if budgets is not None:
-        state.update((budgets.client.tolist(), budgets.pos.tolist(), budgets.remaining.tolist()))
-    yield pd.DataFrame(out).astype({"bid_pos": "Int32", "search_id": "int64"})
-
-
-def allocate_stream(searches: DataFrame, bids: DataFrame) -> DataFrame:
-    """Streaming allocation: one output row per distinct search_id, in append mode."""
-    ship_package(searches.sparkSession)
-    fresh = searches.dropDuplicates(["search_id"])
-    with_bids = fresh.join(packed_bids(bids), "keyword", "left")
-    return with_bids.groupBy("keyword").applyInPandasWithState(
-        _serve_group,
-        outputStructType=ALLOCATION_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
+from lodestone.io import materialize, run_dir
+from lodestone.operators.ads import ALLOCATION_SCHEMA, allocate
+from lodestone.sinks.snapshots import complete_versions, path_exists
+
+BID = ["keyword", "client_id", "bid_pos"]
+BUDGETS_SCHEMA = "keyword string, client_id string, bid_pos int, remaining double"
+
+
+def _serve_batch(bids: DataFrame, output: str, budgets: str):
+    spark = bids.sparkSession
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        # Stored once: reading the batch again would go through the stream's state each time.
+        stored = f"{run_dir(spark, 'ad_searches')}/batch"
+        materialize(batch, stored)
+        searches = spark.read.schema(batch.schema).parquet(stored)
 
-def run_allocation_stream(searches: DataFrame, bids: DataFrame, output: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Run the allocation until the available input is processed; returns the finished query."""
+        earlier = [version for version in complete_versions(spark, budgets) if version < batch_id]
+        left = spark.read.schema(BUDGETS_SCHEMA).parquet(f"{budgets}/version={earlier[-1]}") if earlier else None
+        served = allocate(searches, bids if left is None else bids.join(left, BID, "left"))
+        served.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+        # Budgets only shrink, so the least amount seen is what is left.
+        won = spark.read.schema(ALLOCATION_SCHEMA).parquet(f"{output}/batch={batch_id}").where("client_id is not null")
+        seen = won.select(*BID, "remaining")
+        seen = seen if left is None else seen.unionByName(left)
+        seen.groupBy(*BID).agg(F.min("remaining").alias("remaining")).write.mode("overwrite").parquet(
+            f"{budgets}/version={batch_id}"
+        )
+
+    return serve
+
+
+def run_allocation_stream(searches: DataFrame, bids: DataFrame, output: str, checkpoint: str):
+    """Serve streamed searches into ``output`` until the available input is processed; returns the finished query.
+
+    ``checkpoint`` keeps the stream's progress and the budgets. Read the
+    result with :func:`read_served`.
+    """
     query = (
-        allocate_stream(searches, bids)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        searches.dropDuplicates(["search_id"])
+        .writeStream.foreachBatch(_serve_batch(bids, output, f"{checkpoint}/budgets"))
+        .option("checkpointLocation", f"{checkpoint}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def read_served(spark: SparkSession, output: str) -> DataFrame:
+    """One row per search served so far by :func:`run_allocation_stream`."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], ALLOCATION_SCHEMA)
+    return spark.read.schema(ALLOCATION_SCHEMA).parquet(output).select(*ALLOCATION_SCHEMA.fieldNames())

@@ -145,13 +145,50 @@ def test_kmeans_laws(spark, base_dir):
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in assigned.collect())
 
 
-def test_canopy_recovers_planted_clusters(spark, base_dir):
-    assigned, centres = V.canopy_kmeans(vectors.vectors(spark, base_dir), 60.0, 40.0)
+def test_canopy_recovers_planted_clusters(spark, base_dir, tmp_path):
+    assigned, centres = V.canopy_kmeans(vectors.vectors(spark, base_dir), 60.0, 40.0, str(tmp_path / "run"))
     sizes = [r["count"] for r in assigned.groupBy("cluster_id").count().collect()]
     assert len(sizes) == 6
     assert centres.count() == 6
 
 
+def test_canopies_of_a_very_frequent_vector(spark, tmp_path):
+    """A vector that fills a third of the rows is one point; every row gets its nearest centre."""
+    rng = np.random.default_rng(5)
+    points = np.concatenate([np.zeros((1000, 2)), rng.normal((50, 0), 1, (1000, 2)), rng.normal((0, 50), 1, (1000, 2))])
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id int, features array<double>")
+    assigned, centres = V.canopy_kmeans(rows, 20.0, 10.0, str(tmp_path / "run"))
+    centre = {r["cluster_id"]: np.array(r["centre"]) for r in centres.collect()}
+    assert len(centre) == 3
+    found = {r["id"]: r["cluster_id"] for r in assigned.collect()}
+    assert len(found) == len(points)
+    for i, p in enumerate(points):
+        assert found[i] == min(centre, key=lambda c: ((centre[c] - p) ** 2).sum())
+
+
+def test_canopies_merge_in_rounds(spark, tmp_path, monkeypatch):
+    """Many batches of centres are merged group by group; too many canopies are refused, none are left out."""
+    monkeypatch.setattr(V, "MAX_CENTRES", 30)
+    monkeypatch.setattr(V, "MERGED_CENTRES", 120)
+    rows = spark.range(0, 20000, numPartitions=8).selectExpr("array(double(id % 25) * 100 + rand(3), 0D) as features")
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_size)
+    spark.conf.set(batch_size, "100")
+    try:
+        seeds = V.canopy_centres(rows, 20.0, 10.0, str(tmp_path / "few"))
+        assert sorted(round(s[0] / 100) for s in seeds) == list(range(25))
+        with pytest.raises(ValueError, match="canopies"):
+            V.canopy_centres(rows, 0.001, 0.001, str(tmp_path / "many"))
+    finally:
+        spark.conf.set(batch_size, before)
+
+
+def test_canopies_without_vectors(spark, tmp_path):
+    none = spark.createDataFrame([], "id int, features array<double>")
+    assigned, centres = V.canopy_kmeans(none, 20.0, 10.0, str(tmp_path / "run"))
+    assert assigned.columns == ["id", "cluster_id"] and not assigned.count() and not centres.count()
+
+
 def test_medoid_of_fixture_cluster(spark):
     purchases = spark.createDataFrame(
         [("a", "i1", 5, 2), ("a", "i2", 5, 2), ("b", "i1", 5, 2), ("c", "i9", 1, 1)],
