@@ -143,3 +143,23 @@ def allocate(searches: DataFrame, bids: DataFrame) -> DataFrame:
         _winners, "number long, client_id string, bid_pos int, price double, remaining double"
     )
     return numbered.join(won, "number", "left").select(*ALLOCATION_SCHEMA.fieldNames())
+
+
+def campaign_report(bids: DataFrame, served: DataFrame) -> DataFrame:
+    """(client_id, keyword, bids, searches, won, unserved, spent, won_share) for every client and keyword with a bid.
+
+    ``served`` is a result of :func:`allocate`. Bids that won nothing count too;
+    ``won_share`` is null for a keyword nobody searched.
+    """
+    demand = served.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(F.col("client_id").isNull()).alias("unserved")
+    )
+    won = served.where("client_id is not null").groupBy("client_id", "keyword").agg(
+        F.count(F.lit(1)).alias("won"), F.sum("price").alias("spent")
+    )
+    placed = bids.groupBy("client_id", "keyword").agg(F.count(F.lit(1)).alias("bids"))
+    report = placed.join(demand, "keyword", "left").join(won, ["client_id", "keyword"], "left")
+    return report.fillna(0, ["searches", "won", "unserved", "spent"]).select(
+        "client_id", "keyword", "bids", "searches", "won", "unserved", "spent",
+        F.when(F.col("searches") > 0, F.col("won") / F.col("searches")).alias("won_share"),
+    )

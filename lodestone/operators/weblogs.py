@@ -232,3 +232,44 @@ def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     visits = in_day.agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), *totals("requests", "bytes"))
     joined = numbered(visits.drop("session_no"), ["host"], "started", "ended").groupBy("host", "session_no")
     return joined.agg(F.min("started").alias("started"), F.max("ended").alias("ended"), *totals("requests", "bytes"))
+
+
+def click_steps(requests: DataFrame, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """(url, next_url, steps, share): what is requested next within a visit; '' where the visit ends.
+
+    A host's requests are in order of time, file and offset; a visit ends before
+    more than ``gap_seconds`` of silence. Requests without a time are left out.
+    ``share`` is the part of all steps from ``url``. Next requests are found within
+    each hour of a host; only one row for each such hour is compared with the
+    host's next hour, so a busy host is spread over tasks. ``folder`` is a new
+    folder for the counted steps.
+    """
+    dated = requests.where("ts is not null").select("host", "ts", "file_name", "byte_offset", "url")
+    in_hour = Window.partitionBy("host", "_hour").orderBy("ts", "file_name", "byte_offset")
+    request = F.struct("ts", "url")
+    placed = dated.withColumn("_hour", F.floor(F.unix_seconds("ts") / 3600)).select(
+        "host", "_hour", "ts", "url", F.lead(request).over(in_hour).alias("_next"), F.first(request).over(in_hour).alias("_first")
+    )
+    # The last request of an hour goes on to the first one of the host's next hour.
+    following = F.lead("_first").over(Window.partitionBy("host").orderBy("_hour"))
+    inside = placed.where("_next is not null").select("ts", "url", "_next")
+    last = placed.where("_next is null").select("ts", "url", following.alias("_next"))
+    goes_on = F.col("_next.ts") <= F.col("ts") + F.expr(f"interval {int(gap_seconds)} seconds")
+    next_url = F.when(goes_on, F.col("_next.url")).otherwise("").alias("next_url")
+    steps = inside.unionByName(last).groupBy("url", next_url).agg(F.count(F.lit(1)).alias("steps"))
+    steps = materialize(steps, f"{folder}/steps")
+    totals = steps.groupBy("url").agg(F.sum("steps").alias("_all"))
+    return steps.join(totals, "url").select("url", "next_url", "steps", (F.col("steps") / F.col("_all")).alias("share"))
+
+
+def write_sizes_in_order(log: DataFrame, folder: str) -> None:
+    """Write ``host<TAB>bytes`` text files that are in order of host, then size, when read by name.
+
+    A size that is null is empty text, last within its host. Rows are cut into
+    ranges by their place in the log too, so equal lines of a busy host are shared
+    out among files.
+    """
+    order = [F.col("host"), F.col("bytes").asc_nulls_last(), F.col("file_name"), F.col("byte_offset")]
+    line = F.concat("host", F.lit("\t"), F.coalesce(F.col("bytes").cast("string"), F.lit("")))
+    ordered = log.select("host", "bytes", "file_name", "byte_offset").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select(line.alias("value")).write.mode("errorifexists").text(folder)

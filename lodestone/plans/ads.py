@@ -52,6 +52,13 @@ def ad_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ad_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each advertiser's report per keyword: demand, searches won and money spent."""
+    bids = materialize(_bids(spark, base_dir), f"{run_dir(spark, 'ad_campaign_report')}/bids")
+    served = run_dir(spark, "ad_campaign_report")
+    return A.campaign_report(bids, materialize(A.allocate(read_table(spark, base_dir, "search_events"), bids), served))
+
+
 def ad_allocation_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searches served from a stream, with budgets kept between batches and restarts."""
     out = run_dir(spark, "ad_allocation_stream")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestone.io import materialize, read_table, run_dir
 from lodestone.operators import hierarchy as H
 from lodestone.operators import retail as R
+from lodestone.operators.baskets import association_rules
 from lodestone.operators.similarity import similar_sets
 from lodestone.sources.products import parse_products
 
@@ -39,6 +40,11 @@ def product_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.explode_reviews(products(spark, base_dir))
 
 
+def item_association_rules(spark: SparkSession, base_dir: str, min_buyers: int = 5) -> DataFrame:
+    """Which items are bought by the same customers, with support, confidence and lift."""
+    return association_rules(product_reviews(spark, base_dir), run_dir(spark, "item_association_rules"), min_buyers)
+
+
 def frequent_customers(spark: SparkSession, base_dir: str, above: int = 5) -> DataFrame:
     """Purchases of customers with more than ``above`` distinct items, written as a table."""
     out = run_dir(spark, "frequent_customers")
@@ -190,6 +196,16 @@ SELECT item_id, CAST(o AS INTEGER) AS ord, title, item_group, salesrank,
 FROM (SELECT *, unnest(range(1, len(reviews) + 1)) AS o FROM ({PRODUCTS_SQL}))
 """
 
+ITEM_ASSOCIATION_RULES_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM ({PRODUCT_REVIEWS_SQL}) WHERE customer_id IS NOT NULL AND item_id IS NOT NULL),
+i AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS other_id, count(*) AS buyers_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id <> y.item_id GROUP BY ALL HAVING count(*) >= 5)
+SELECT p.*, p.buyers_both / i.buyers AS confidence,
+       p.buyers_both / i.buyers / (o.buyers / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM p JOIN i ON i.item_id = p.item_id JOIN i o ON o.item_id = p.other_id
+"""
+
 FREQUENT_CUSTOMERS_SQL = f"""
 WITH p AS (SELECT customer_id, item_id, max(rating) AS rating FROM ({PRODUCT_REVIEWS_SQL}) GROUP BY 1, 2),
 c AS (SELECT customer_id, count(*) AS n_items FROM p GROUP BY 1 HAVING count(*) > 5)

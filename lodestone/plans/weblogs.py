@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lodestone.io import materialize, read_table, run_dir, ship_package
 from lodestone.operators import weblogs as W
+from lodestone.operators.ordering import number_in_order
 from lodestone.sinks.files import write_delimited, write_partitioned
 from lodestone.sinks.snapshots import path_exists
 from lodestone.sources.files import read_numbered_lines
@@ -197,6 +198,21 @@ def weblog_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.sessions(_log(spark, base_dir))
 
 
+def weblog_click_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every URL, what visitors request next and how often they leave there."""
+    return W.click_steps(_requests(spark, base_dir), run_dir(spark, "weblog_click_paths"))
+
+
+def weblog_sizes_sorted_file_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text files of all hosts and sizes in one total order; returns their lines, numbered as they are read."""
+    out = run_dir(spark, "weblog_sizes_sorted_file_order")
+    W.write_sizes_in_order(_log(spark, base_dir), f"{out}/sizes")
+    lines = read_numbered_lines(spark, f"{out}/sizes", f"{out}/staging")
+    numbered = number_in_order(lines, [F.col("file_name"), F.col("byte_offset")])
+    parts = F.split("line", "\t")
+    return numbered.select("pos", parts[0].alias("host"), parts[1].try_cast("bigint").alias("bytes"))
+
+
 LINE_BYTES_SCRIPT = os.path.join(os.path.dirname(os.path.dirname(__file__)), "scripts", "log_line_bytes.py")
 
 
@@ -351,6 +367,19 @@ SELECT host, CAST(session_no AS BIGINT) AS session_no, min(ts) AS started, max(t
 FROM numbered GROUP BY host, session_no
 """
 
+CLICK_PATHS_SQL = f"""
+WITH r AS (SELECT * FROM ({HTTP_REQUESTS_SQL}) WHERE ts IS NOT NULL),
+n AS (SELECT url, ts, lead(ts) OVER w AS next_ts, lead(url) OVER w AS following FROM r
+      WINDOW w AS (PARTITION BY host ORDER BY ts, file_name, byte_offset)),
+s AS (SELECT url, CASE WHEN next_ts - ts <= INTERVAL 30 MINUTE THEN following ELSE '' END AS next_url FROM n)
+SELECT url, next_url, count(*) AS steps, count(*) / sum(count(*)) OVER (PARTITION BY url) AS share
+FROM s GROUP BY url, next_url
+"""
+
+SIZES_SORTED_FILE_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY host, bytes NULLS LAST) AS pos, host, bytes FROM ({ACCESS_LOG_SQL})
+"""
+
 _GRAMMAR_A_PREFIX_SQL_PATTERN = (
     "(?s)^(" + _NS + "+) (" + _NS + "+) (" + _NS + "+) "
     "\\[([A-Za-z0-9_:/]+[ \\t\\n\\x0B\\f\\r][+-][0-9]{4})\\] "
