@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("doc_id"))
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text_hash"))
 
 
 def _bucket(draw: Column) -> Column:
@@ -73,8 +73,8 @@ def repetition_plan(
 ) -> DataFrame:
     """How to repeat the documents of each source: one row per source.
 
-    ``sizes`` has doc_id, source and size (words); it is read several times,
-    so pass a stored table. See :func:`source_targets` for the parameters.
+    ``sizes`` has doc_id, text_hash, source and size (words); it is read several
+    times, so pass a stored table. The hash tells rows without ids apart. See :func:`source_targets` for the parameters.
     """
     drawn = sizes.select("source", F.coalesce("size", F.lit(0)).alias("size"), _draw(seed).alias("draw"))
     drawn = drawn.withColumn("bucket", _bucket(F.col("draw")))
@@ -114,7 +114,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` plus ``source_size``, ``target`` (double) and ``copies`` (int) by a :func:`repetition_plan`.
 
     ``copies`` says how often the mix takes the document; :func:`repeated`
-    emits the copies. Rows with equal doc_id share a draw, so repeated rows
+    emits the copies. ``docs`` needs doc_id, source and text_hash as the plan's
+    sizes had them. Rows equal in doc_id and text share a draw, so repeated rows
     are taken alike. Null sources form a source of their own. An empty table
     stays empty, and existing columns of these names are replaced.
     """

@@ -45,7 +45,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mix the sources of all documents to target weights and report the words taken from each document."""
     sizes = read_table(spark, base_dir, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+        "doc_id", "source", F.xxhash64("text").alias("text_hash"), mixing.word_count(F.col("text")).alias("size")
     )
     folder = run_dir(spark, "mixed_documents")
     sizes = materialize(sizes, f"{folder}/sizes")

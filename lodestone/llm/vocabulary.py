@@ -14,6 +14,8 @@ import numpy as np
 #: Letters up to here have one composed form and no marks of their own.
 LATIN_END = "ɐ"
 LIMIT = 400_000
+#: Longer pieces are worked out each time: they rarely come back, and would fill the memory.
+LONGEST = 64
 
 
 def _byte_characters() -> dict[int, str]:
@@ -39,7 +41,7 @@ def load(path: str):
 
 
 class Memory(dict):
-    """A dictionary that fills itself and keeps to a bounded size.
+    """A dictionary that fills itself, bounded in its number of keys and in their length.
 
     When full, it starts afresh and takes what is still asked for from the
     generation before, so frequent keys are worked out once.
@@ -50,6 +52,8 @@ class Memory(dict):
         self.find, self.before = find, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST:
+            return self.find(key)
         value = self.before.get(key)
         if value is None:
             value = self.find(key)

@@ -120,8 +120,29 @@ def test_permutation_is_one_to_one(spark):
         assert sorted(r[0] for r in sent) == list(range(n))
 
 
+def _sizes(docs):
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), mixing.word_count(F.col("text")).alias("size"))
+
+
+def test_mix_of_rows_without_ids(spark):
+    """Different texts without ids are drawn one by one, not all or none of them."""
+    rows = [(None, f"{i} " + "word " * 99, "en", "a", 0, "x") for i in range(100)]
+    sizes = _sizes(spark.createDataFrame(rows, DOCS))
+    plan = mixing.repetition_plan(sizes, weights=(1.0,), share=0.75)
+    taken = mixing.mix_sources(sizes, plan).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    assert abs(taken - 7500) <= 50
+
+
+def test_long_pieces_are_not_remembered():
+    from lodestone.llm.vocabulary import LONGEST, Memory
+
+    memory = Memory(len)
+    assert memory["a" * LONGEST] == LONGEST and memory["a" * 5000] == 5000
+    assert [len(key) for key in memory] == [LONGEST]
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).cache()
+    sizes = _sizes(docs).cache()
     mixed = mixing.mix_sources(sizes, mixing.repetition_plan(sizes)).collect()
     assert len(mixed) == sizes.count()
     taken, target, most = Counter(), {}, Counter()
