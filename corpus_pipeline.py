@@ -4,20 +4,24 @@
 Every stage is a function of (spark, docs, base_dir); what it returns is
 written as Parquet under the session's shared checkpoint folder and read again
 as the next one's ``docs``. All but the last return the columns of ``docs``.
+
+Null texts count as empty ones, and rows may lack an id or a source. Repeated
+rows are near-duplicates of each other, so one stays. An empty table gives an
+empty result if the quality classifier has labels of both kinds to learn from.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.io import materialize, read_table, run_dir
 from lodestone.llm import host_rules, mixing, near_duplicates, packing, quality
 
 
-def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+def _carried(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """The columns a stage works on, and all of ``docs`` as one column ``_doc``, so that no names clash."""
     return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
 
@@ -45,9 +49,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents so that sources reach their target weights."""
     folder = run_dir(spark, "mix_sources")
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    sizes = docs.select("doc_id", "source", text_hash, mixing.word_count(F.col("text")).alias("size"))
     plan = materialize(mixing.repetition_plan(materialize(sizes, f"{folder}/sizes")), f"{folder}/plan")
-    mixed = mixing.mix_sources(_carried(docs, "doc_id", "source"), plan)
+    mixed = mixing.mix_sources(_carried(docs, "doc_id", "source", text_hash), plan)
     return mixing.repeated(mixed).select("_doc.*")
 
 
