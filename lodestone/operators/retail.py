@@ -64,11 +64,16 @@ def _tenths(pairs: DataFrame) -> Column:
     return F.greatest(F.lit(5), F.lit(50) - F.col("_agree"))
 
 
-def customer_distances(purchases: DataFrame) -> DataFrame:
-    """(a, b, n_shared, distance) for every pair a < b sharing at least one item."""
-    left = purchases.select(F.col("customer_id").alias("a"), "item_id", F.col("rating").alias("ra"))
-    right = purchases.select(F.col("customer_id").alias("b"), "item_id", F.col("rating").alias("rb"))
-    pairs = left.join(right, "item_id").filter(F.col("a") < F.col("b"))
+def customer_distances(purchases: DataFrame, within: str | None = None) -> DataFrame:
+    """(a, b, n_shared, distance) for every pair a < b sharing at least one item.
+
+    If ``within`` names a column of ``purchases``, such as the customer's
+    cluster, only customers with the same value there are paired.
+    """
+    on = ["item_id", within] if within else ["item_id"]
+    left = purchases.select(F.col("customer_id").alias("a"), *on, F.col("rating").alias("ra"))
+    right = purchases.select(F.col("customer_id").alias("b"), *on, F.col("rating").alias("rb"))
+    pairs = left.join(right, on).filter(F.col("a") < F.col("b"))
     agg = pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n_shared"),
         F.sum((F.lit(5) - F.abs(F.col("ra") - F.col("rb"))) * 2).alias("_agree"),
@@ -81,7 +86,8 @@ def cluster_medoids(distances: DataFrame, members: DataFrame) -> DataFrame:
 
     A member's total is 5 per other member minus, for each other member
     sharing items with it, 5 - distance. Only pairs that share items are
-    touched; ties go to the lowest customer_id.
+    touched; ties go to the lowest customer_id. Only ``distances`` within
+    clusters matter.
     """
     ma = members.select(F.col("customer_id").alias("a"), F.col("cluster_id").alias("ca"))
     mb = members.select(F.col("customer_id").alias("b"), F.col("cluster_id").alias("cb"))

@@ -20,12 +20,11 @@ def similar_sets(pairs: DataFrame, bands: int = 25, rows: int = 4, threshold: fl
     ``pairs`` has columns key (the set) and member.
     """
     sets = pairs.select("key", "member").distinct()
-    hashes = sets.select(
-        "key", F.explode(F.sequence(F.lit(0), F.lit(bands * rows - 1))).alias("h"), "member"
-    ).select("key", "h", F.xxhash64(F.col("h"), F.col("member")).alias("mh"))
-    signature = hashes.groupBy("key", "h").agg(F.min("mh").alias("mh"))
-    banded = signature.groupBy("key", F.floor(F.col("h") / rows).alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "mh")))).alias("bucket")
+    # All least hashes of a set come from one aggregation, so its members are neither repeated nor shuffled.
+    least = [F.min(F.xxhash64(F.lit(h), F.col("member"))).alias(f"_{h}") for h in range(bands * rows)]
+    bucket = lambda band: F.xxhash64(*[f"_{h}" for h in range(band * rows, (band + 1) * rows)])
+    banded = sets.groupBy("key").agg(*least).select(
+        "key", F.posexplode(F.array(*[bucket(band) for band in range(bands)])).alias("band", "bucket")
     )
     left = banded.select(F.col("key").alias("a"), "band", "bucket")
     right = banded.select(F.col("key").alias("b"), "band", "bucket")

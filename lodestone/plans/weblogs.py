@@ -411,12 +411,12 @@ def weblog_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_hits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hour-of-day histogram maintained by a stream over the line files."""
     from lodestone.io import read_table_stream
-    from lodestone.streaming.weblogs import run_hourly_hits_stream
+    from lodestone.streaming.weblogs import read_hourly_hits, run_hourly_hits_stream
 
     out = run_dir(spark, "hourly_hits_stream")
     lines = read_table_stream(spark, base_dir, "weblog_lines", LINE_SCHEMA)
     run_hourly_hits_stream(lines, f"{out}/histogram", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/histogram").select(F.col("hour").cast("int"), F.col("hits").cast("bigint"))
+    return read_hourly_hits(spark, f"{out}/histogram")
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ progress in a checkpoint folder. Ingestion writes each micro-batch into a
 folder named after its batch id, replacing that folder if the batch is run
 again after a failure, so every line lands exactly once in the typed table
 or in the quarantine. The histogram keeps running counts in state and
-publishes the complete table after every batch.
+publishes the complete table after every batch as a new version, so readers
+always find a whole one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators.weblogs import hits_by_hour
+from lodestone.sinks.snapshots import read_current, write_next_version
 from lodestone.sources.weblog import ACCESS_LOG_SCHEMA, is_access_log_line, parse_http_requests, split_access_log
 
 
@@ -50,22 +52,22 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
-def _publish(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    return write
-
-
 def run_hourly_hits_stream(lines: DataFrame, out: str, checkpoint: str, tz: str = "UTC"):
     """Keep the hour-of-day histogram of grammar-B lines in state; publish it to ``out`` after each batch."""
     counts = hits_by_hour(parse_http_requests(lines), tz)
     query = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_publish(out))
+        .foreachBatch(lambda batch, _: write_next_version(batch, out) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def read_hourly_hits(spark: SparkSession, out: str) -> DataFrame:
+    """The histogram last published by :func:`run_hourly_hits_stream`; empty before the first."""
+    schema = "hour int, hits bigint"
+    found = read_current(spark, out)
+    return spark.createDataFrame([], schema) if found is None else found.select(F.col("hour").cast("int"), F.col("hits").cast("bigint"))

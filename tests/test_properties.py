@@ -213,13 +213,24 @@ def test_incremental_load_reruns(spark, base_dir, tmp_path):
     assert table.select("file_name", "byte_offset").distinct().count() == table.count()
 
 
+def _arriving_lines(spark, base_dir, tmp_path):
+    """A base folder whose lines arrive in two parts; the last time, nothing is new."""
+    lines = read_table(spark, base_dir, "weblog_lines")
+    is_late = F.pmod(F.xxhash64("file_name", "byte_offset"), F.lit(3)) == 0
+    base = str(tmp_path / "arriving")
+    for part in [lines.where(~is_late), lines.where(is_late), None]:
+        if part is not None:
+            part.write.mode("append").parquet(f"{base}/weblog_lines.parquet")
+        yield base
+
+
 def test_ingest_stream_restart(spark, base_dir, tmp_path):
     from lodestone.io import read_table_stream
     from lodestone.streaming.weblogs import read_ingested, run_ingest_stream
 
     out, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
-    for _ in range(2):
-        run_ingest_stream(read_table_stream(spark, base_dir, "weblog_lines", weblogs.LINE_SCHEMA), out, ckpt)
+    for base in _arriving_lines(spark, base_dir, tmp_path):
+        run_ingest_stream(read_table_stream(spark, base, "weblog_lines", weblogs.LINE_SCHEMA), out, ckpt)
     records, quarantine = read_ingested(spark, out)
     total = read_table(spark, base_dir, "weblog_lines").count()
     assert records.count() + quarantine.count() == total
@@ -270,12 +281,13 @@ def test_order_does_not_depend_on_partitions(spark, base_dir, parts):
 
 def test_hourly_stream_restart(spark, base_dir, tmp_path):
     from lodestone.io import read_table_stream
-    from lodestone.streaming.weblogs import run_hourly_hits_stream
+    from lodestone.streaming.weblogs import read_hourly_hits, run_hourly_hits_stream
 
     out, ckpt = str(tmp_path / "h"), str(tmp_path / "c")
-    for _ in range(2):
-        run_hourly_hits_stream(read_table_stream(spark, base_dir, "weblog_lines", weblogs.LINE_SCHEMA), out, ckpt)
-    got = {r["hour"]: r["hits"] for r in spark.read.parquet(out).collect()}
+    assert read_hourly_hits(spark, out).count() == 0
+    for base in _arriving_lines(spark, base_dir, tmp_path):
+        run_hourly_hits_stream(read_table_stream(spark, base, "weblog_lines", weblogs.LINE_SCHEMA), out, ckpt)
+    got = {r["hour"]: r["hits"] for r in read_hourly_hits(spark, out).collect()}
     want = {r["hour"]: r["hits"] for r in weblogs.hits_by_hour(spark, base_dir).collect()}
     assert got == want
 
