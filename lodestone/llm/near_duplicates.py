@@ -9,9 +9,9 @@ which allows longer prefixes at the same recall. What is still together in the
 last one is compared as it is.
 
 Texts that share keys are numbered next to each other and cut into blocks of
-one size. All texts of two blocks that have a key in common are compared with
-each other on their full shingle sets, so no candidate pair is left out and no
-task holds more than two blocks. A block returns one row per linked text, not
+one size, where a long text takes the room of several. All texts of two blocks
+that have a key in common are compared with each other on their full shingle
+sets, so no candidate pair is left out and no task holds more than two blocks. A block returns one row per linked text, not
 one per pair.
 """
 
@@ -33,8 +33,8 @@ from lodestone.operators.ordering import number_in_order
 SHINGLE = 5
 
 
-#: Texts in one block.
-BLOCK = 256
+#: Places in one block, and shingles that fit in one place. A block holds 8 MB of hashes and its longest text at most.
+BLOCK, PLACE = 256, 4096
 #: Trees and longest prefixes of the forests, and how many texts may share a prefix before they go on to the next.
 FORESTS, CROWD = ((20, 8), (60, 16), (240, 32)), 256
 
@@ -61,7 +61,7 @@ def prefix_keys(shingles: np.ndarray, trees: int, length: int) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """doc_id, ``node`` (digest of the text) and ``keys`` of each text with words; others have a null node."""
+    """doc_id, ``node`` (digest of the text), ``keys`` and ``room`` (places) of each text with words; others have a null node."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,13 +70,19 @@ def _signed(docs: DataFrame, trees: int, length: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
             nodes = [node if len(s) else None for node, s in zip(batch.column(1).to_pylist(), found)]
+            room = pa.array([1 + len(s) // PLACE for s in found], pa.int32())
             yield pa.record_batch(
-                [batch.column(0), pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "node", "keys"],
+                [batch.column(0), pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), room],
+                names=["doc_id", "node", "keys", "room"],
             )
 
     schema = T.StructType(
-        [docs.schema["doc_id"], T.StructField("node", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
+        [
+            docs.schema["doc_id"],
+            T.StructField("node", T.BinaryType()),
+            T.StructField("keys", T.ArrayType(T.LongType())),
+            T.StructField("room", T.IntegerType()),
+        ]
     )
     return docs.select("doc_id", _node(), "text").mapInArrow(sign, schema)
 
@@ -220,6 +226,17 @@ def prefix_members(docs: DataFrame, signed: DataFrame, folder: str, similarity:
         signed = materialize(_signed(texts, trees, prefix_length(similarity, recall, trees, longest)), f"{folder}/{i + 1}/signed")
 
 
+def in_blocks(near: DataFrame, long: DataFrame) -> DataFrame:
+    """``node`` and ``block`` of ``near`` (node, root), with texts of one root side by side.
+
+    ``long`` has ``node`` and ``room`` of the texts that take more than one place.
+    """
+    taken = F.explode(F.sequence(F.lit(1), F.coalesce("room", F.lit(1)))).alias("taken")
+    rows = near.join(long, "node", "left").select("root", "node", taken)
+    places = number_in_order(rows, [F.col("root"), F.col("node"), F.col("taken")], "place").where("taken = 1")
+    return places.select("node", F.floor((F.col("place") - 1) / BLOCK).alias("block"))
+
+
 def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One row per document: doc_id, ``node``, ``root``, ``class_id`` and ``n_links``.
 
@@ -242,9 +259,8 @@ def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, recal
     # Candidates stand next to each other, so that few blocks have keys in common.
     first = members.groupBy("key").agg(F.min("node").alias("first"))
     near = least_nearby(members.join(first, "key").where("node != first").select("first", "node").distinct())
-    places = number_in_order(near, [F.col("root"), F.col("node")], "place")
-    places = places.select("node", F.floor((F.col("place") - 1) / BLOCK).alias("block"))
-    places = materialize(places, f"{folder}/places")
+    long = signed.where("node is not null and room > 1").select("node", "room").distinct()
+    places = materialize(in_blocks(near, long), f"{folder}/places")
     held = materialize(members.join(places, "node").select("key", "block").distinct(), f"{folder}/held")
     pairs = held.join(held.toDF("key", "other"), "key").where("block <= other").select("block", "other").distinct()
     pairs = pairs.select(F.col("block").alias("a"), F.col("other").alias("b"))

@@ -158,6 +158,17 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     assert mixing.mix_sources(none, mixing.repetition_plan(none)).count() == 0
 
 
+def test_blocks_of_long_texts_are_bounded(spark):
+    room = {i: 1 + (i % 7 == 0) * i // 4 for i in range(3000)}
+    near = spark.createDataFrame([(i, i % 50) for i in room], "node int, root int")
+    long = spark.createDataFrame([(i, n) for i, n in room.items() if n > 1], "node int, room int")
+    blocks = {}
+    for row in near_duplicates.in_blocks(near, long).collect():
+        blocks.setdefault(row["block"], []).append(room[row["node"]])
+    assert sorted(n for rooms in blocks.values() for n in rooms) == sorted(room.values())
+    assert all(sum(rooms) - max(rooms) < near_duplicates.BLOCK for rooms in blocks.values())
+
+
 def test_near_duplicates_match_all_pairs(spark, empty, tmp_path):
     r, texts = random.Random(5), _texts(40, seed=6)
     for text in texts[:15]:
