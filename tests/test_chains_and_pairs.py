@@ -30,6 +30,19 @@ def test_rules_of_customers_with_very_many_items(spark, tmp_path):
     assert all(abs(a - b) < 1e-9 for p in want for a, b in zip(got[p], want[p]))
 
 
+def test_large_customers_pair_few_of_their_items(spark, tmp_path):
+    rng = random.Random(8)
+    bought = {f"many{i}": set(range(i, 300)) for i in range(8)} | {f"c{i}": {rng.randrange(300), rng.randrange(300)} for i in range(300)}
+    bought |= {f"pair{i}": {1000, 1001} for i in range(3)}
+    rows = [(c, f"{i:04}") for c, items in bought.items() for i in items if c[:4] != "many" or i % 60 == 0 or int(c[4:]) < 3]
+    rules = association_rules(spark.createDataFrame(rows, "customer_id string, item_id string"), str(tmp_path / "rules"), 3)
+    bought = {c: [i for _, i in items] for c, items in itertools.groupby(sorted(rows), key=lambda r: r[0])}
+    both = Counter(pair for items in bought.values() for pair in itertools.permutations(items, 2))
+    assert {(r["item_id"], r["other_id"]): r["buyers_both"] for r in rules.collect()} == {p: n for p, n in both.items() if n >= 3}
+    # Three customers bought all 300 items, which makes 44850 pairs; each item sets two of them apart.
+    assert spark.read.parquet(str(tmp_path / "rules" / "pairs")).count() <= 44850
+
+
 def test_steps_go_on_over_hours(spark, tmp_path):
     rng = random.Random(4)
     rows = [("busy" if i % 3 else f"h{i % 7}", rng.randrange(0, 40000, 60), f"f{i % 2}", i, f"/{rng.randrange(5)}") for i in range(600)]
