@@ -10,10 +10,19 @@ broadcast only after their size is checked.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.io import materialize
+from lodestone.operators.search import runs
+
+#: Purchases in a part of the customers, and pairs that are compared together.
+PURCHASES, PAIRS = 1 << 19, 1 << 20
 
 DEFAULT_RATES = {"reviews": 0.8, "positive": 0.9, "similar": 0.7}
 DEFAULT_THRESHOLDS = {"reviews": 60, "positive": 30, "similar": 150}
@@ -64,21 +73,62 @@ def _tenths(pairs: DataFrame) -> Column:
     return F.greatest(F.lit(5), F.lit(50) - F.col("_agree"))
 
 
+def _pairs_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`customer_distances` between customers of two parts, or within one."""
+    table = pa.Table.from_batches(batches)
+    shared = np.zeros(len(table), np.int64)
+    for name in table.column_names[5:]:
+        codes = table[name].combine_chunks().dictionary_encode()
+        shared = shared * len(codes.dictionary) + codes.indices.to_numpy()
+    codes = table["customer_id"].combine_chunks().dictionary_encode()
+    by_name = pc.sort_indices(codes.dictionary).to_numpy()
+    names = codes.dictionary.take(pa.array(by_name))
+    customer = np.argsort(by_name)[codes.indices.to_numpy()]
+    rating, part = table["rating"].to_numpy(), table["part"].to_numpy()
+    one_part = table["p"][0] == table["q"][0]
+    n = len(names)
+
+    left, right = np.flatnonzero(part == table["p"][0].as_py()), np.flatnonzero(part == table["q"][0].as_py())
+    left, right = left[np.argsort(customer[left], kind="stable")], right[np.lexsort((customer[right], shared[right]))]
+    places = shared[right] * n + customer[right]
+    # Within a part, each customer meets those that follow; otherwise all of the other part.
+    first = np.searchsorted(places, shared[left] * n + (customer[left] + 1 if one_part else 0))
+    sizes = np.searchsorted(places, (shared[left] + 1) * n) - first
+    rows = np.searchsorted(customer[left], np.unique(customer[left]))
+    for start, end in runs(np.add.reduceat(sizes, rows) if len(rows) else sizes, PAIRS):
+        at = slice(rows[start], rows[end] if end < len(rows) else len(left))
+        k = sizes[at]
+        x, y = np.repeat(left[at], k), right[np.repeat(first[at] - np.cumsum(k) + k, k) + np.arange(k.sum())]
+        pair = np.minimum(customer[x], customer[y]) * n + np.maximum(customer[x], customer[y])
+        order = np.argsort(pair, kind="stable")
+        pair, agree = pair[order], 2 * (5 - np.abs(rating[x] - rating[y]))[order]
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))
+        if len(starts):
+            # Without two ratings of one item, nothing is known, which counts as the least distance.
+            known = np.add.reduceat(~np.isnan(agree), starts, dtype=np.int64) > 0
+            tenths = np.where(known, np.maximum(5, 50 - np.add.reduceat(np.nan_to_num(agree), starts)), 5)
+            a, b = (names.take(pa.array(c)) for c in np.divmod(pair[starts], n))
+            n_shared = np.diff(starts, append=len(pair))
+            yield pa.record_batch({"a": a, "b": b, "n_shared": pa.array(n_shared, pa.int64()), "distance": pa.array(tenths / 10.0)})
+
+
 def customer_distances(purchases: DataFrame, within: str | None = None) -> DataFrame:
     """(a, b, n_shared, distance) for every pair a < b sharing at least one item.
 
     If ``within`` names a column of ``purchases``, such as the customer's
     cluster, only customers with the same value there are paired.
+
+    There are many more pairs than purchases, so pairs are never shuffled: the
+    customers are dealt into parts, and the purchases of any two parts meet at one place.
     """
     on = ["item_id", within] if within else ["item_id"]
-    left = purchases.select(F.col("customer_id").alias("a"), *on, F.col("rating").alias("ra"))
-    right = purchases.select(F.col("customer_id").alias("b"), *on, F.col("rating").alias("rb"))
-    pairs = left.join(right, on).filter(F.col("a") < F.col("b"))
-    agg = pairs.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n_shared"),
-        F.sum((F.lit(5) - F.abs(F.col("ra") - F.col("rb"))) * 2).alias("_agree"),
-    )
-    return agg.select("a", "b", "n_shared", (_tenths(agg) / F.lit(10.0)).alias("distance"))
+    rating = F.coalesce(F.col("rating").cast("double"), F.lit(float("nan"))).alias("rating")
+    known = purchases.dropna(subset=["customer_id", *on])
+    n_parts = int(known.count() // PURCHASES) + 1
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(n_parts)).cast("int").alias("part")
+    dealt = known.select(part, "customer_id", rating, *on).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+    dealt = dealt.select(F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "customer_id", "rating", *on)
+    return dealt.groupBy("p", "q").applyInArrow(_pairs_of_parts, "a string, b string, n_shared long, distance double")
 
 
 def cluster_medoids(distances: DataFrame, members: DataFrame) -> DataFrame:

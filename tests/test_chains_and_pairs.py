@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from lodestone.operators import retail
 from lodestone.operators.ads import campaign_report
 from lodestone.operators.baskets import association_rules
 from lodestone.operators.cells import link_history
@@ -43,6 +44,24 @@ def test_large_customers_pair_few_of_their_items(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rules" / "pairs")).count() <= 44850
 
 
+def test_distances_of_customers_in_many_parts(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(f"c{c}", f"i{i}", rng.choice([None, 1, 3, 5]), c % 2) for c in range(40) for i in rng.sample(range(30), 5)]
+    rows += [(None, "i1", 5, 0), ("c1", None, 5, 1)]
+    table = spark.createDataFrame(rows, "customer_id string, item_id string, rating int, cluster int")
+    for within in (None, "cluster"):
+        want = {}
+        for (a, i, x, g), (b, j, y, h) in itertools.product(rows, rows):
+            if a and b and i and i == j and a < b and (not within or g == h):
+                n, agree = want.get((a, b), (0, None))
+                want[a, b] = n + 1, agree if x is None or y is None else (agree or 0) + 2 * (5 - abs(x - y))
+        want = {k: (n, 0.5 if agree is None else max(5, 50 - agree) / 10) for k, (n, agree) in want.items()}
+        for purchases in (20, 1000):
+            monkeypatch.setattr(retail, "PURCHASES", purchases)
+            got = retail.customer_distances(table, within).collect()
+            assert len(got) == len(want) and {(r["a"], r["b"]): (r["n_shared"], r["distance"]) for r in got} == want
+
+
 def test_steps_go_on_over_hours(spark, tmp_path):
     rng = random.Random(4)
     rows = [("busy" if i % 3 else f"h{i % 7}", rng.randrange(0, 40000, 60), f"f{i % 2}", i, f"/{rng.randrange(5)}") for i in range(600)]
