@@ -6,10 +6,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodestone.io import read_table
+from lodestone.io import materialize, read_table
 from lodestone.operators import retail as R
 from lodestone.operators import vectors as V
 from lodestone.operators import weblogs as W
@@ -301,3 +302,23 @@ def test_ingest_counts_add_up(spark, base_dir, tmp_path):
     assert counts["accepted"] == records.count()
     assert counts["rejected"] == quarantine.count()
     assert counts["accepted"] + counts["rejected"] == lines.count()
+
+
+def test_python_steps_get_long_texts_in_small_batches(spark, tmp_path):
+    texts = spark.range(0, 300, 1, 1).select("id", F.repeat(F.lit("long text "), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": pa.array([batch.num_rows]), "n_bytes": pa.array([batch.nbytes])})
+
+    @F.pandas_udf("long")
+    def together(values):
+        return values.str.len() * 0 + len(values)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    found = materialize(texts.mapInArrow(sizes, "n_rows long, n_bytes long"), str(tmp_path / "sizes"))
+    assert found.agg(F.sum("n_rows"), F.max("n_bytes") < 8_000_000).first() == (300, True)
+    found = materialize(texts.select("id", together("text").alias("n")), str(tmp_path / "together"))
+    assert found.agg(F.count("id"), F.max("n") < 80).first() == (300, True)
+    assert spark.conf.get(setting) == before
