@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from lodestone.llm.vocabulary import word_ids
 SENTENCE_COST, INSIDE_COST = 4, 256
 #: Tokens whose cuts are chosen together.
 BLOCK = 1 << 20
+#: Text whose words are looked up together.
+TEXT_BYTES = 1 << 24
 
 
 def cheapest_cuts(places: list[int], costs: list[int], width: int) -> list[int]:
@@ -62,58 +66,111 @@ def powers_of_two(start: int, end: int) -> list[int]:
     return cuts
 
 
+class _Documents(NamedTuple):
+    """Documents one after another, as token ids, with the places where they may be cut."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+    costs: np.ndarray
+
+    def part(self, first: int, last: int) -> _Documents:
+        """The documents from number ``first`` up to ``last``, with places counted from there."""
+        start, end = self.ends[first - 1] if first else 0, self.ends[last - 1]
+        a, b = np.searchsorted(self.places, [start, end], side="right")
+        return _Documents(
+            self.doc_ids[first:last], self.ids[start:end], self.ends[first:last] - start, self.places[a:b] - start, self.costs[a:b]
+        )
+
+
+def _with_steps(places: np.ndarray, costs: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same places and costs, with places inside sentences wherever the next one is over ``step`` away."""
+    gaps = np.diff(places, prepend=0)
+    counts = (gaps - 1) // step + 1
+    lasts = np.cumsum(counts) - 1
+    number = np.arange(counts.sum()) - np.repeat(lasts - counts, counts)
+    all_places = np.repeat(places - gaps, counts) + step * number
+    all_costs = np.full(len(all_places), INSIDE_COST)
+    all_places[lasts], all_costs[lasts] = places, costs
+    return all_places, all_costs
+
+
+def _tokenized(doc_ids: pa.Array, texts: pa.Array, tokenizer: str, end_id: int, step: int) -> _Documents:
+    """The ids of whole texts, each followed by ``end_id``. Every distinct word is looked up once."""
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    words = pc.split_pattern(lines.values, " ")
+    line_starts, coded = words.offsets.to_numpy(), words.values.dictionary_encode()
+    found = word_ids(tokenizer, coded.dictionary).take(coded.indices)
+    reached = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy() // 4, dtype=np.int64)])
+    ids = np.frombuffer(found.buffers()[2] or b"", "<u4", reached[-1])
+    ends = reached[line_starts[lines.offsets.to_numpy()[1:]]]
+    # A sentence ends with its line, or with a mark before a space. The end id belongs to the last one.
+    marked = pc.match_substring_regex(coded.dictionary, r"[.!?]$").take(coded.indices).to_numpy(zero_copy_only=False)
+    sentences = np.setdiff1d(np.concatenate([reached[line_starts[1:]], reached[1:][marked]]), np.append(ends, 0))
+    ids = np.insert(ids, ends, end_id)
+    sentences += np.searchsorted(ends, sentences, side="right")
+    ends = ends + np.arange(1, len(ends) + 1)
+    places, costs = np.concatenate([sentences, ends]), np.repeat([SENTENCE_COST, 0], [len(sentences), len(ends)])
+    order = np.argsort(places)
+    return _Documents(doc_ids, ids, ends, *_with_steps(places[order], costs[order], step))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, with about ``TEXT_BYTES`` of text at a time."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(reached // TEXT_BYTES)) + 1).tolist(), len(reached)]
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 class _Stream:
     """Tokens of a partition that have no sequence yet, with their documents and possible cuts."""
 
     def __init__(self, width: int, id_type: pa.DataType, first_sequence: int):
-        self.width, self.id_type, self.sequence = width, id_type, first_sequence
-        self.ids: list[bytes] = []
-        self.size = 0
-        self.docs, self.begins, self.ends = [], [], []
-        self.places, self.costs = [0], [0]
-
-    def add(self, doc_id, sentences: list[bytes], end: bytes) -> None:
-        self.docs.append(doc_id)
-        self.begins.append(self.size)
-        for ids in sentences:
-            if ids:
-                self._advance(len(ids) // 4, SENTENCE_COST)
-        self.ids += sentences
-        self.ids.append(end)
-        if self.places[-1] > self.begins[-1]:
-            # The end id belongs to the last sentence.
-            self.places.pop()
-            self.costs.pop()
-        self.size += 1
-        self._reach(self.size, 0)
-        self.ends.append(self.size)
-
-    def _advance(self, n: int, cost: int) -> None:
-        self.size += n
-        self._reach(self.size, cost)
-
-    def _reach(self, place: int, cost: int) -> None:
-        step = self.width // 8
-        while place - self.places[-1] > step:
-            self.places.append(self.places[-1] + step)
-            self.costs.append(INSIDE_COST)
-        self.places.append(place)
-        self.costs.append(cost)
+        self.width, self.sequence = width, first_sequence
+        self.docs, self.ids = pa.array([], id_type), np.empty(0, "<u4")
+        self.begins = self.ends = np.empty(0, np.int64)
+        self.places = self.costs = np.zeros(1, np.int64)
+
+    @property
+    def size(self) -> int:
+        return len(self.ids)
+
+    def add(self, docs: _Documents) -> Iterator[pa.RecordBatch]:
+        """Take documents in; the pieces of full windows whenever there are tokens for a block."""
+        first, n = 0, len(docs.ends)
+        while first < n:
+            start = docs.ends[first - 1] if first else 0
+            last = min(n, int(np.searchsorted(docs.ends, start + BLOCK - self.size)) + 1)
+            self._append(docs.part(first, last))
+            if self.size >= BLOCK:
+                yield self.cut(last=False)
+            first = last
+
+    def _append(self, docs: _Documents) -> None:
+        size = self.size
+        self.docs = pa.concat_arrays([self.docs, docs.doc_ids])
+        self.begins = np.concatenate([self.begins, [size], docs.ends[:-1] + size])
+        self.ends = np.concatenate([self.ends, docs.ends + size])
+        self.places = np.concatenate([self.places, docs.places + size])
+        self.costs = np.concatenate([self.costs, docs.costs])
+        self.ids = np.concatenate([self.ids, docs.ids])
 
     def cut(self, last: bool) -> pa.RecordBatch:
         """The pieces of all full windows; with ``last``, of everything."""
-        cuts = cheapest_cuts(self.places, self.costs, self.width)
+        cuts = cheapest_cuts(self.places.tolist(), self.costs.tolist(), self.width)
         rest = cuts[-2]
         cuts = cuts[:-1] + powers_of_two(rest, cuts[-1])[1:] if last else cuts[:-1]
-        data = b"".join(self.ids)
-        begins, ends, cuts = np.array(self.begins), np.array(self.ends), np.array(cuts)
+        data, begins, ends, cuts = self.ids.tobytes(), self.begins, self.ends, np.array(cuts)
         edges = np.union1d(cuts, ends[ends < cuts[-1]])
         starts, lengths = edges[:-1], np.diff(edges)
         doc = np.searchsorted(ends, starts, side="right")
         window = np.searchsorted(cuts, starts, side="right") - 1
         pieces = pa.record_batch(
             {
-                "doc_id": pa.array(self.docs, self.id_type).take(pa.array(doc)),
+                "doc_id": self.docs.take(pa.array(doc)),
                 "start": pa.array(starts - begins[doc], pa.int64()),
                 "length": pa.array(lengths, pa.int64()),
                 "doc_tokens": pa.array((ends - begins)[doc], pa.int64()),
@@ -126,11 +183,9 @@ class _Stream:
         # What follows the last full window stays, counted from there.
         keep = int(np.searchsorted(ends, cuts[-1], side="right"))
         at = int(np.searchsorted(self.places, cuts[-1]))
-        self.ids, self.size = [data[4 * cuts[-1] :]], self.size - int(cuts[-1])
-        self.docs = self.docs[keep:]
-        self.begins, self.ends = (begins[keep:] - cuts[-1]).tolist(), (ends[keep:] - cuts[-1]).tolist()
-        self.places = [0] if last else [p - int(cuts[-1]) for p in self.places[at:]]
-        self.costs = self.costs[-len(self.places) :]
+        self.docs, self.ids = self.docs[keep:], self.ids[cuts[-1] :]
+        self.begins, self.ends = begins[keep:] - cuts[-1], ends[keep:] - cuts[-1]
+        self.places, self.costs = self.places[at:] - cuts[-1], self.costs[at:]
         return pieces
 
 
@@ -146,19 +201,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: i
     of its own, also if its id is null or repeated; other columns are ignored.
     """
     id_type = docs.schema[id_column].dataType
-    end = int(end_id).to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, stream = word_ids(tokenizer), None
+        stream = None
         for batch in batches:
             if stream is None:
                 stream = _Stream(width, batch.schema.field(0).type, TaskContext.get().partitionId() << 33)
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = (text.as_py() or "").replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n")
-                sentences = [b"".join(map(known.__getitem__, s.split(" "))) for s in text.split("\n")]
-                stream.add(doc_id, sentences, end)
-                if stream.size >= BLOCK:
-                    yield stream.cut(last=False)
+            for rows in _slices(batch):
+                yield from stream.add(_tokenized(rows.column(0), rows.column(1), tokenizer, end_id, width // 8))
         if stream is not None and stream.size:
             yield stream.cut(last=True)
 

@@ -1,4 +1,4 @@
-"""Token ids of words, remembered per Python worker.
+"""Token ids of words, worked out once for equal ones.
 
 The tokenizers library spends most of its time outside the merges. Text is
 therefore cut where a tokenizer always cuts as well, and what the library
@@ -7,12 +7,17 @@ gives for a frequent piece is looked up instead of being worked out again.
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Letters up to here have one composed form and no marks of their own.
 LATIN_END = "ɐ"
+#: Latin letters that have one lower-case letter each (İ has not), then ASCII symbols: tokenizers cut between the two.
+LETTERS_THEN_SYMBOLS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<symbols>[!-/:-@\[-`{-~]*)$"
 LIMIT = 400_000
 #: Longer pieces are worked out each time: they rarely come back, and would fill the memory.
 LONGEST = 64
@@ -64,24 +69,41 @@ class Memory(dict):
         return value
 
 
-@lru_cache(maxsize=4)
-def word_ids(path: str) -> Memory:
-    """Ids (little-endian unsigned 32-bit) of text without spaces and line feeds.
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    For tokenizers that lower-case, drop white space and mark word ends.
-    """
+
+@lru_cache(maxsize=4)
+def _remembered_ids(path: str) -> Memory:
     tokenizer = load(path)
+    return Memory(lambda word: _packed(tokenizer.encode(word, add_special_tokens=False).ids))
 
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def find(word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and is_simple_word(word[:-1]) and is_simple_word(word[:-1].lower()):
-            return memory[word[:-1]] + memory[word[-1]]
-        if is_simple_word(word) and is_simple_word(lower := word.lower()):
-            letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            return np.array([t.id for t in tokenizer.model.tokenize(letters)], dtype="<u4").tobytes()
-        return whole(word)
+def _for_distinct(find: Callable[[str], bytes], words: pa.Array) -> pa.Array:
+    """What ``find`` gives for each word, called once for equal ones; null stays null."""
+    coded = words.dictionary_encode()
+    # By way of numpy, strings become Python's several times faster.
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return pa.array(list(map(find, distinct)), pa.binary()).take(coded.indices)
 
-    memory = Memory(find)
-    return memory
+
+def word_ids(path: str, words: pa.Array) -> pa.Array:
+    """Ids (little-endian unsigned 32-bit, one binary value a word) of words without spaces and line feeds.
+
+    For tokenizers that lower-case, drop white space, part letters from symbols
+    and mark word ends. Merging Latin letters costs little more than a look into
+    a large memory, so only what takes the whole library is remembered.
+    """
+    tokenize = load(path).model.tokenize
+
+    def merged(letters: str) -> bytes:
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return _packed([t.id for t in tokenize(letters)])
+
+    parts = pc.extract_regex(words, LETTERS_THEN_SYMBOLS)
+    letters, symbols = pc.struct_field(parts, "letters"), pc.struct_field(parts, "symbols")
+    first = _for_distinct(merged, pc.utf8_lower(letters))
+    # Words of another form have no first part.
+    rest = _for_distinct(_remembered_ids(path).__getitem__, pc.coalesce(symbols, words))
+    return pc.binary_join_element_wise(pc.fill_null(first, b""), rest, b"")

@@ -13,10 +13,23 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodestone.llm import chat, host_rules, mixing, near_duplicates, packing, quality, sharding, token_counts, url_filter, winnowing
+from lodestone.llm import (
+    chat,
+    host_rules,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    url_filter,
+    vocabulary,
+    winnowing,
+)
 from lodestone.llm.hashing import shingle_hashes
 from lodestone.llm.vocabulary import load
 
@@ -74,6 +87,48 @@ def test_packing_holds_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_equal_words_are_tokenized_once(monkeypatch):
+    """However many different words there are, each costs one call, and gives what the library gives."""
+    tokenizer, calls = load(_tokenizer("word_bpe_49k.json")), Counter()
+
+    class Counted:
+        model = property(lambda self: self)
+
+        def tokenize(self, letters):
+            calls[letters] += 1
+            return tokenizer.model.tokenize(letters)
+
+        def encode(self, word, **options):
+            calls[word] += 1
+            return tokenizer.encode(word, **options)
+
+    monkeypatch.setattr(vocabulary, "load", lambda path: Counted())
+    monkeypatch.setattr(vocabulary, "LIMIT", 4)
+    letters = [chr(c) for c in range(0xA0, 0x260)]
+    words = ["", "don't", "a1.", "x<|endoftext|>", "日本。", *(f"{c}a{c}{end}" for c in letters for end in ("", ".", "'$"))]
+    found = vocabulary.word_ids("counted", pa.array(words * 3)).to_pylist()
+    assert found == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words] * 3
+    assert set(calls.values()) == {1}
+
+
+def test_pieces_do_not_depend_on_batches(monkeypatch):
+    path, texts = _tokenizer("word_bpe_49k.json"), ODD + _texts(60)
+    whole = packing._tokenized(pa.array(range(len(texts))), pa.array(texts), path, 2, 32)
+    monkeypatch.setattr(packing, "BLOCK", 1000)
+    monkeypatch.setattr(packing, "TEXT_BYTES", 3000)
+    results = []
+    for size in (1, 7, len(texts)):
+        stream, pieces = packing._Stream(256, pa.int64(), 0), []
+        for a in range(0, len(texts), size):
+            rows = pa.record_batch({"doc_id": pa.array(range(len(texts)))[a : a + size], "text": pa.array(texts)[a : a + size]})
+            for part in packing._slices(rows):
+                pieces += stream.add(packing._tokenized(*part.columns, path, 2, 32))
+        pieces.append(stream.cut(last=True))
+        results.append(pa.Table.from_batches(pieces).to_pylist())
+    assert results[0] == results[1] == results[2]
+    assert b"".join(p["ids"] for p in results[0]) == whole.ids.tobytes()
+
+
 def test_cuts_are_the_cheapest():
     r = random.Random(2)
     for _ in range(200):
